@@ -171,9 +171,12 @@ def run_available(
 ) -> AdsJobState:
     """Process everything the source holds now, then stop."""
     query, state = start(spark, source, config, trigger={"availableNow": True})
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
+    try:
+        finished = query.awaitTermination(timeout_s)
+    finally:
+        # Deregister the query so a later run may reuse its checkpoint.
         query.stop()
+    if not finished:
         raise TimeoutError(f"streaming job did not finish within {timeout_s} s")
     if query.exception() is not None:
         raise query.exception()
