@@ -34,10 +34,10 @@ def utc_day(ts_ms: str | Column) -> Column:
     return F.date_from_unix_date(days.try_cast("int"))
 
 
-def reject_reason(line: str | Column = "line") -> Column:
+def reject_reason(line: str | Column = "line", fields: Column | None = None) -> Column:
     """Why a line cannot be parsed, or null when it parses."""
     c = F.col(line) if isinstance(line, str) else line
-    fields = line_fields(c)
+    fields = line_fields(c) if fields is None else fields
     return (
         F.when(c.isNull(), F.lit(REASON_NULL))
         .when(F.size(fields) < 5, F.lit(REASON_SHORT))
@@ -45,9 +45,9 @@ def reject_reason(line: str | Column = "line") -> Column:
     )
 
 
-def parsed_columns(line: str | Column = "line") -> list[Column]:
+def parsed_columns(line: str | Column = "line", fields: Column | None = None) -> list[Column]:
     """ts, day, area, city, user_id, ads_id of a line; fields verbatim, extras ignored."""
-    fields = line_fields(line)
+    fields = line_fields(line) if fields is None else fields
     ts = parsed_ts(fields)
     return [
         ts.alias("ts"),

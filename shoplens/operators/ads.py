@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.adlog import encode_line, parsed_columns, reject_reason, utc_day
+from shoplens.functions.adlog import encode_line, line_fields, parsed_columns, reject_reason, utc_day
 from shoplens.functions.remark import top_ads_json
 from shoplens.operators.ranking import grouped_top, sized_broadcast
 
@@ -18,19 +18,36 @@ def ads_order() -> list:
     return [F.col("clicks").desc(), F.col("ads_id").asc()]
 
 
+def tag_records(records: DataFrame) -> DataFrame:
+    """Every record with its reject reason (null when it parses) and parsed
+    fields; the line is split once for both."""
+    split = records.select("*", line_fields("line").alias("_fields"))
+    fields = F.col("_fields")
+    return split.select(
+        *records.columns, reject_reason("line", fields).alias("reason"),
+        *parsed_columns("line", fields),
+    )
+
+
+def accepted(tagged: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    return tagged.where(F.col("reason").isNull()).select(*keep, *CLICK_COLUMNS)
+
+
+def rejected(tagged: DataFrame) -> DataFrame:
+    return tagged.where(F.col("reason").isNotNull()).select(*POSITION_COLUMNS, "line", "reason")
+
+
 def parse_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Accepted records as typed clicks, with any requested record columns.
 
     Repeated records stay repeated; counting jobs count every delivery.
     """
-    return records.where(reject_reason("line").isNull()).select(*keep, *parsed_columns("line"))
+    return accepted(tag_records(records), keep)
 
 
 def reject_records(records: DataFrame) -> DataFrame:
     """Records whose line cannot be parsed, verbatim, with the reason."""
-    return records.select(*POSITION_COLUMNS, "line", reject_reason("line").alias("reason")).where(
-        F.col("reason").isNotNull()
-    )
+    return rejected(tag_records(records))
 
 
 def encode_clicks(clicks: DataFrame) -> DataFrame:

@@ -144,6 +144,15 @@ WHERE regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_STRPTIME(dat
   AND regexp_full_match(action_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
   AND TRY_STRPTIME(action_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL"""
 
+ACTIONS_QUARANTINE = """SELECT * FROM (
+  SELECT *, CASE
+      WHEN NOT (regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_STRPTIME(date, '%Y-%m-%d') IS NOT NULL)
+        THEN 'bad date'
+      WHEN NOT (regexp_full_match(action_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                AND TRY_STRPTIME(action_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL)
+        THEN 'bad action_time' END AS reason
+  FROM user_visit_action) WHERE reason IS NOT NULL"""
+
 DIMENSION_ORPHANS = """SELECT 'user' AS "check", count(*) AS rows, count(DISTINCT user_id) AS distinct_ids
 FROM user_visit_action a WHERE NOT EXISTS (SELECT 1 FROM user_info u WHERE u.user_id = a.user_id)
 UNION ALL

@@ -114,40 +114,45 @@ class AdsJobState:
 def process_batch(records: DataFrame, epoch: int, state: AdsJobState, config: AdsJobConfig) -> None:
     """Advance the job by one micro-batch of records
     (log_partition, log_offset, ingest_ts, line)."""
-    records = records.persist()
+    if config.batch_mode == "ingest":
+        batch = ingest_batch("ingest_ts", config.batch_seconds)
+    else:
+        batch = F.lit(epoch).cast("bigint")
+    # Lines are split once; accepted clicks and rejects both come from here.
+    tagged = ads.tag_records(records).withColumn("batch", batch).persist()
+    cached = [tagged]
     try:
-        state.rejects.write(epoch, ads.reject_records(records))
-        if config.batch_mode == "ingest":
-            batch = ingest_batch("ingest_ts", config.batch_seconds)
-        else:
-            batch = F.lit(epoch).cast("bigint")
-        clicks = ads.parse_records(records, keep=("log_partition", "log_offset", "ingest_ts")).select(
-            "log_partition", "log_offset", batch.alias("batch"), *ads.CLICK_COLUMNS
-        )
+        state.rejects.write(epoch, ads.rejected(tagged))
+        clicks = ads.accepted(tagged, keep=("log_partition", "log_offset", "batch"))
+        prior_totals = state.totals.as_of(epoch)
         step = bl.advance(
             clicks, config.threshold,
             prior_counters=state.counters.as_of(epoch), prior_bans=state.bans.as_of(epoch),
         )
+        new_bans = step.new_bans.persist()
         admitted = step.admitted.persist()
-        try:
-            state.admitted.write(epoch, admitted)
-            state.counters.write(epoch, step.counter_deltas)
-            state.bans.write(epoch, step.new_bans)
-            delta = ads.area_city_ad_clicks(admitted)
-            state.totals.write(epoch, delta)
-        finally:
-            admitted.unpersist()
-
-        # Absolute values for the keys this batch changed, read back from the
-        # committed deltas rather than the in-memory batch.
-        touched = state.totals.deltas.read(F.col("epoch") == F.lit(epoch)).select(*TOTAL_KEYS)
-        current = state.totals.as_of(epoch + 1)
-        state.kv_totals.write(epoch, current.join(touched, TOTAL_KEYS, "left_semi"))
-        days = touched.select("day", "area").distinct()
-        area_ads = ads.area_ad_clicks_from_totals(current.join(days, ["day", "area"], "left_semi"))
+        cached += [new_bans, admitted]
+        state.bans.write(epoch, new_bans)
+        state.admitted.write(epoch, admitted)
+        state.counters.write(epoch, step.counter_deltas)
+        delta = ads.area_city_ad_clicks(admitted).persist()
+        cached.append(delta)
+        state.totals.write(epoch, delta)
+
+        # Absolute values for the keys this batch changed: earlier total plus
+        # this batch's count, written as a new version of those keys only.
+        current = delta.join(
+            prior_totals.withColumnRenamed("clicks", "_before"), TOTAL_KEYS, "left"
+        ).select(*TOTAL_KEYS, (F.col("clicks") + F.coalesce(F.col("_before"), F.lit(0))).alias("clicks"))
+        state.kv_totals.write(epoch, current)
+        # Re-rank every (day, area) this batch touched over all its ads.
+        days = delta.select("day", "area").distinct()
+        touched_totals = state.totals.as_of(epoch + 1).join(days, ["day", "area"], "left_semi")
+        area_ads = ads.area_ad_clicks_from_totals(touched_totals)
         state.kv_top3.write(epoch, ads.top_ads_as_json(ads.top_ads(area_ads)))
     finally:
-        records.unpersist()
+        for df in cached:
+            df.unpersist()
 
 
 def start(

@@ -171,3 +171,28 @@ def test_task_conditions(spark):
     assert got["e"]["error"] == "task_param is not a JSON object"
     assert got["f"]["valid"] and got["f"]["start_date"] == dt.date(2026, 3, 5) and got["f"]["end_age"] is None
     assert got["g"]["error"] == "bad startDate"
+
+
+def test_typed_actions_quarantine(spark):
+    from shoplens.operators.quality import typed_actions
+
+    base = ("s", 1, "s", 1, None, None, 1, 1, None, None, None, None, 1)
+
+    def row(date, time):
+        r = list(base)
+        r[0], r[4] = date, time
+        return tuple(r)
+
+    acts = spark.createDataFrame(
+        [row("2026-03-05", "2026-03-05 10:00:00"), row("2026-02-30", "2026-03-01 10:00:00"),
+         row("2026-03-05", "2026-03-05 25:00:00"), row("2026/03/05", "2026-03-05 10:00:00"),
+         row("2026-03-05", "2026-03-05 10:00")],
+        schemas.USER_VISIT_ACTION,
+    )
+    typed = typed_actions(acts)
+    rows = typed.rows.collect()
+    assert len(rows) == 1
+    assert rows[0]["event_date"] == dt.date(2026, 3, 5)
+    assert rows[0]["event_ts"].replace(tzinfo=None) == dt.datetime(2026, 3, 5, 10, 0, 0)
+    reasons = sorted(r["reason"] for r in typed.quarantine.collect())
+    assert reasons == ["bad action_time", "bad action_time", "bad date", "bad date"]

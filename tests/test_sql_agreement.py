@@ -27,6 +27,7 @@ BATCH_JOBS = {
     "category_top10_sessions_all_tasks": (
         category_reports.category_top10_sessions_all_tasks, sql.CATEGORY_TOP10_SESSIONS_ALL_TASKS),
     "actions_typed": (category_reports.actions_typed, sql.ACTIONS_TYPED),
+    "actions_quarantine": (category_reports.actions_quarantine, sql.ACTIONS_QUARANTINE),
     "dimension_orphans": (category_reports.dimension_orphans, sql.DIMENSION_ORPHANS),
     "area_category_counts": (category_reports.area_category_counts, sql.AREA_CATEGORY_COUNTS),
     "offline_category_report": (jobs.offline_category_report, sql.OFFLINE_CATEGORY_REPORT),
