@@ -45,11 +45,17 @@ def advance(
     prior_counters: DataFrame | None = None,
     prior_bans: DataFrame | None = None,
     batch_col: str = "batch",
+    weight_col: str | None = None,
 ) -> BlacklistStep:
     """Apply the blacklist rule to ``clicks`` (columns day, user_id, ads_id and
     ``batch_col``), continuing from ``prior_counters`` (day, user_id, ads_id,
-    clicks) and ``prior_bans`` (user_id, ban_batch) of earlier batches."""
+    clicks) and ``prior_bans`` (user_id, ban_batch) of earlier batches.
+
+    With ``weight_col`` each input row stands for that many clicks, so the
+    rule can run on clicks already counted per (user, day, ad, batch, ...).
+    """
     c = clicks
+    clicks_of = F.count(F.lit(1)) if weight_col is None else F.sum(weight_col)
     if prior_bans is not None:
         bans = sized_broadcast(prior_bans.select("user_id", F.col("ban_batch").alias("_prior_ban")))
         c = c.join(bans, "user_id", "left")
@@ -63,7 +69,7 @@ def advance(
     per_batch = (
         c.where(F.col("_prior_ban").isNull())
         .groupBy("user_id", "day", "ads_id", F.col(batch_col).alias("_b"))
-        .agg(F.count(F.lit(1)).alias("_n"))
+        .agg(clicks_of.alias("_n"))
     )
     if prior_counters is not None:
         base = prior_counters.select(
@@ -91,6 +97,6 @@ def advance(
     admitted = admitted.drop("_prior_ban", "_new_ban").select(*clicks.columns)
 
     counter_deltas = admitted.groupBy("day", "user_id", "ads_id").agg(
-        F.count(F.lit(1)).alias("clicks")
+        clicks_of.cast("bigint").alias("clicks")
     )
     return BlacklistStep(admitted, counter_deltas, new_bans)

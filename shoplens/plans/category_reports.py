@@ -13,6 +13,7 @@ from shoplens.operators import categories as cat
 from shoplens.operators import cohort as coh
 from shoplens.operators import quality, tasks
 from shoplens.operators.conditions import parse_conditions
+from shoplens.session import new_work_dir
 from shoplens.sources import tables as src
 
 DEFAULT_COHORT = coh.Cohort()
@@ -113,10 +114,17 @@ def category_top10_sessions_all_tasks(spark: SparkSession, data_dir: str, k: int
     )
 
 
-def actions_typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Actions bound to the fixed schema with typed date and time columns;
-    rows that fail to parse are left out (see ``typed_actions`` for them)."""
-    return quality.typed_actions(src.actions(spark, data_dir)).rows
+def actions_typed(
+    spark: SparkSession, data_dir: str, quarantine_path: str | None = None
+) -> DataFrame:
+    """Actions bound to the fixed schema (a missing column fails) with typed
+    date and time columns. Rows that fail to parse are written, with their
+    reason, to a quarantine table at ``quarantine_path`` (default: a fresh
+    folder of the work area) and left out of the result."""
+    typed = quality.typed_actions(src.actions(spark, data_dir))
+    path = quarantine_path or new_work_dir(spark, "actions-quarantine")
+    typed.quarantine.write.mode("overwrite").parquet(path)
+    return typed.rows
 
 
 def actions_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
