@@ -81,12 +81,15 @@ class AdsJobState:
         self.checkpoint = f"{w}/checkpoint"
         self.admitted = EpochTable(spark, f"{w}/admitted", ADMITTED_SCHEMA)
         self.rejects = EpochTable(spark, f"{w}/rejects", REJECT_SCHEMA)
+        # Counters and totals are split by event day: a batch reads only the
+        # days its clicks fall on. Bans are one small set of users.
         self.counters = FoldedState(spark, f"{w}/counters", COUNTER_SCHEMA,
-                                    ["day", "user_id", "ads_id"], {"clicks": "sum"}, fold_every)
+                                    ["day", "user_id", "ads_id"], {"clicks": "sum"}, fold_every,
+                                    split_col="day")
         self.bans = FoldedState(spark, f"{w}/bans", BAN_SCHEMA, ["user_id"],
                                 {"ban_batch": "min"}, fold_every)
         self.totals = FoldedState(spark, f"{w}/totals", TOTAL_SCHEMA, TOTAL_KEYS,
-                                  {"clicks": "sum"}, fold_every)
+                                  {"clicks": "sum"}, fold_every, split_col="day")
         self.kv_totals = EpochTable(spark, f"{w}/kv_totals", TOTAL_SCHEMA)
         self.kv_top3 = EpochTable(spark, f"{w}/kv_top3", TOP3_SCHEMA)
 
@@ -98,8 +101,7 @@ class AdsJobState:
         return self.admitted.read().drop("epoch")
 
     def user_ad_counters(self) -> DataFrame:
-        return self.counters.deltas.read().groupBy("day", "user_id", "ads_id").agg(
-            F.sum("clicks").alias("clicks"))
+        return self.counters.current()
 
     def area_city_clicks(self) -> DataFrame:
         return latest_per_key(self.kv_totals, TOTAL_KEYS, ["clicks"])
@@ -124,10 +126,14 @@ def process_batch(records: DataFrame, epoch: int, state: AdsJobState, config: Ad
     try:
         state.rejects.write(epoch, ads.rejected(tagged))
         clicks = ads.accepted(tagged, keep=("log_partition", "log_offset", "batch"))
-        prior_totals = state.totals.as_of(epoch)
+        # The event days in this batch: today plus the few old days that late
+        # clicks revise. Only those days of the counters and totals are read.
+        days = [r["day"] for r in clicks.select("day").distinct().collect()]
+        prior_totals = state.totals.as_of(epoch, only=days)
         step = bl.advance(
             clicks, config.threshold,
-            prior_counters=state.counters.as_of(epoch), prior_bans=state.bans.as_of(epoch),
+            prior_counters=state.counters.as_of(epoch, only=days),
+            prior_bans=state.bans.as_of(epoch),
         )
         new_bans = step.new_bans.persist()
         admitted = step.admitted.persist()
@@ -146,8 +152,9 @@ def process_batch(records: DataFrame, epoch: int, state: AdsJobState, config: Ad
         ).select(*TOTAL_KEYS, (F.col("clicks") + F.coalesce(F.col("_before"), F.lit(0))).alias("clicks"))
         state.kv_totals.write(epoch, current)
         # Re-rank every (day, area) this batch touched over all its ads.
-        days = delta.select("day", "area").distinct()
-        touched_totals = state.totals.as_of(epoch + 1).join(days, ["day", "area"], "left_semi")
+        day_areas = delta.select("day", "area").distinct()
+        touched_totals = state.totals.as_of(epoch + 1, only=days).join(
+            day_areas, ["day", "area"], "left_semi")
         area_ads = ads.area_ad_clicks_from_totals(touched_totals)
         state.kv_top3.write(epoch, ads.top_ads_as_json(ads.top_ads(area_ads)))
     finally:

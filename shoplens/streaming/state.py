@@ -2,16 +2,21 @@
 
 Every write goes to ``epoch=<batch id>`` and replaces that partition only, so
 re-running a batch after a failure rewrites its rows instead of adding them.
-Reads select the partitions of earlier batches, so each batch sees exactly
-the state its predecessors committed.
+Reads name the partitions of earlier batches explicitly, so each batch sees
+exactly the state its predecessors committed, and no read lists the whole
+history.
 
 ``FoldedState`` adds periodic snapshots: every ``fold_every`` batches the
 committed deltas are folded into one snapshot partition, so a read touches
 one snapshot and at most ``fold_every`` deltas however long the stream runs.
+State may also be split by a column (the event day): a batch then reads only
+the days its clicks fall on.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,33 +27,56 @@ EPOCH = "epoch"
 
 
 class EpochTable:
-    """A Parquet table partitioned by batch id."""
+    """A Parquet table partitioned by batch id, optionally also by ``split_col``."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, split_col: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.split_col = split_col
+        self.full_schema = T.StructType([*schema.fields, T.StructField(EPOCH, T.LongType())])
 
     def partition_path(self, epoch: int) -> str:
         return f"{self.root}/{EPOCH}={epoch}"
 
     def write(self, epoch: int, df: DataFrame) -> None:
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
-        df.select(*cols).write.mode("overwrite").parquet(self.partition_path(epoch))
+        writer = df.select(*cols).write.mode("overwrite")
+        if self.split_col:
+            writer = writer.partitionBy(self.split_col)
+        writer.parquet(self.partition_path(epoch))
 
     def has(self, epoch: int) -> bool:
         return path_exists(self.spark, self.partition_path(epoch) + "/_SUCCESS")
 
+    def empty(self) -> DataFrame:
+        return self.spark.createDataFrame([], self.full_schema)
+
+    def read_epochs(self, epochs: Sequence[int]) -> DataFrame:
+        """Rows of the given committed batches, with their ``epoch``."""
+        paths = [self.partition_path(e) for e in epochs if self.has(e)]
+        if not paths:
+            return self.empty()
+        return (self.spark.read.schema(self.full_schema).option("basePath", self.root)
+                .parquet(*paths))
+
     def read(self, where: Column | None = None) -> DataFrame:
-        """All committed rows with their ``epoch``; empty before the first write."""
-        full = T.StructType([*self.schema.fields, T.StructField(EPOCH, T.LongType())])
+        """All committed rows with their ``epoch``; lists the whole table, so it
+        is meant for final views, not for per-batch reads."""
         if not path_exists(self.spark, self.root):
-            return self.spark.createDataFrame([], full)
-        df = self.spark.read.schema(full).option("basePath", self.root).parquet(self.root)
+            return self.empty()
+        df = self.spark.read.schema(self.full_schema).option("basePath", self.root).parquet(self.root)
         return df if where is None else df.where(where)
 
-    def before(self, epoch: int) -> DataFrame:
-        return self.read(F.col(EPOCH) < F.lit(epoch))
+
+def _only(df: DataFrame, col: str | None, values: Sequence | None) -> DataFrame:
+    if col is None or values is None:
+        return df
+    present = [v for v in values if v is not None]
+    cond = F.col(col).isin(present) if present else F.lit(False)
+    if any(v is None for v in values):
+        cond = cond | F.col(col).isNull()
+    return df.where(cond)
 
 
 class FoldedState:
@@ -60,13 +88,14 @@ class FoldedState:
 
     def __init__(
         self, spark: SparkSession, root: str, schema: T.StructType, keys: list[str],
-        combine: dict[str, str], fold_every: int = 50,
+        combine: dict[str, str], fold_every: int = 50, split_col: str | None = None,
     ):
         self.keys = keys
         self.combine = combine
         self.fold_every = fold_every
-        self.deltas = EpochTable(spark, f"{root}/deltas", schema)
-        self.snapshots = EpochTable(spark, f"{root}/snapshots", schema)
+        self.split_col = split_col
+        self.deltas = EpochTable(spark, f"{root}/deltas", schema, split_col)
+        self.snapshots = EpochTable(spark, f"{root}/snapshots", schema, split_col)
 
     def _merge(self, df: DataFrame) -> DataFrame:
         aggs = [getattr(F, fn)(c).alias(c) for c, fn in self.combine.items()]
@@ -81,24 +110,27 @@ class FoldedState:
             s -= self.fold_every
         return None
 
-    def as_of(self, epoch: int) -> DataFrame:
-        """State after every batch before ``epoch``."""
+    def as_of(self, epoch: int, only: Sequence | None = None) -> DataFrame:
+        """State after every batch before ``epoch``; with ``only``, just the
+        rows whose split column takes one of those values."""
         cols = [*self.keys, *self.combine]
         snap = self._latest_snapshot(epoch)
-        if snap is None:
-            parts = self.deltas.before(epoch).select(*cols)
-        else:
-            parts = self.snapshots.read(F.col(EPOCH) == F.lit(snap)).select(*cols).unionByName(
-                self.deltas.read((F.col(EPOCH) > F.lit(snap)) & (F.col(EPOCH) < F.lit(epoch)))
-                .select(*cols)
-            )
-        return self._merge(parts)
+        first_delta = 0 if snap is None else snap + 1
+        parts = self.deltas.read_epochs(range(first_delta, epoch)).select(*cols)
+        if snap is not None:
+            parts = self.snapshots.read_epochs([snap]).select(*cols).unionByName(parts)
+        return self._merge(_only(parts, self.split_col, only))
 
     def write(self, epoch: int, delta: DataFrame) -> None:
         self.deltas.write(epoch, delta)
         if epoch > 0 and epoch % self.fold_every == 0:
             self.snapshots.write(epoch, self.as_of(epoch + 1))
 
+    def current(self) -> DataFrame:
+        """The state after every committed batch (lists the whole table)."""
+        cols = [*self.keys, *self.combine]
+        return self._merge(self.deltas.read().select(*cols))
+
 
 def latest_per_key(table: EpochTable, keys: list[str], values: list[str]) -> DataFrame:
     """The value written by the newest batch for each key (versioned upserts)."""
