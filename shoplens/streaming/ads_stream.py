@@ -23,6 +23,7 @@ a late click adds to its own day, however late it arrives.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -113,6 +114,14 @@ class AdsJobState:
         return self.rejects.read().drop("epoch")
 
 
+def _run_together(*writes) -> None:
+    """Run independent writes as concurrent Spark jobs and wait for all of
+    them; the first failure is raised."""
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for future in [pool.submit(w) for w in writes]:
+            future.result()
+
+
 def process_batch(records: DataFrame, epoch: int, state: AdsJobState, config: AdsJobConfig) -> None:
     """Advance the job by one micro-batch of records
     (log_partition, log_offset, ingest_ts, line)."""
@@ -124,7 +133,6 @@ def process_batch(records: DataFrame, epoch: int, state: AdsJobState, config: Ad
     tagged = ads.tag_records(records).withColumn("batch", batch).persist()
     cached = [tagged]
     try:
-        state.rejects.write(epoch, ads.rejected(tagged))
         clicks = ads.accepted(tagged, keep=("log_partition", "log_offset", "batch"))
         # The event days in this batch: today plus the few old days that late
         # clicks revise. Only those days of the counters and totals are read.
@@ -138,25 +146,31 @@ def process_batch(records: DataFrame, epoch: int, state: AdsJobState, config: Ad
         new_bans = step.new_bans.persist()
         admitted = step.admitted.persist()
         cached += [new_bans, admitted]
-        state.bans.write(epoch, new_bans)
+        # Writing the admitted clicks computes and caches the bans and the
+        # admitted rows that every other output is derived from.
         state.admitted.write(epoch, admitted)
-        state.counters.write(epoch, step.counter_deltas)
         delta = ads.area_city_ad_clicks(admitted).persist()
         cached.append(delta)
-        state.totals.write(epoch, delta)
 
         # Absolute values for the keys this batch changed: earlier total plus
         # this batch's count, written as a new version of those keys only.
         current = delta.join(
             prior_totals.withColumnRenamed("clicks", "_before"), TOTAL_KEYS, "left"
         ).select(*TOTAL_KEYS, (F.col("clicks") + F.coalesce(F.col("_before"), F.lit(0))).alias("clicks"))
-        state.kv_totals.write(epoch, current)
         # Re-rank every (day, area) this batch touched over all its ads.
         day_areas = delta.select("day", "area").distinct()
-        touched_totals = state.totals.as_of(epoch + 1, only=days).join(
-            day_areas, ["day", "area"], "left_semi")
-        area_ads = ads.area_ad_clicks_from_totals(touched_totals)
-        state.kv_top3.write(epoch, ads.top_ads_as_json(ads.top_ads(area_ads)))
+        touched = prior_totals.join(day_areas, ["day", "area"], "left_semi").unionByName(delta)
+        area_ads = ads.area_ad_clicks_from_totals(touched)
+        top3 = ads.top_ads_as_json(ads.top_ads(area_ads))
+
+        _run_together(
+            lambda: state.rejects.write(epoch, ads.rejected(tagged)),
+            lambda: state.bans.write(epoch, new_bans),
+            lambda: state.counters.write(epoch, step.counter_deltas),
+            lambda: state.totals.write(epoch, delta),
+            lambda: state.kv_totals.write(epoch, current),
+            lambda: state.kv_top3.write(epoch, top3),
+        )
     finally:
         for df in cached:
             df.unpersist()
