@@ -92,6 +92,10 @@ def test_cohort_conditions_json():
         coh.Cohort.from_conditions('{"startAge":"abc"}')
     with pytest.raises(coh.InvalidConditions):
         coh.Cohort.from_conditions("not json")
+    with pytest.raises(coh.InvalidConditions):
+        coh.Cohort.from_conditions('{"startDate":"2026-03-20","endDate":"2026-03-12"}')
+    with pytest.raises(coh.InvalidConditions):
+        coh.Cohort.from_conditions('{"startDate":"2026-02-30"}')
 
 
 @pytest.mark.parametrize(
