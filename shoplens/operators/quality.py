@@ -65,10 +65,11 @@ def dimension_orphans(
     has no dimension row; one row per check, zeros when clean."""
 
     def check(name: str, keys: DataFrame, dim: DataFrame, dim_key: str) -> DataFrame:
+        # Count rows per key first: the join then carries one row per distinct
+        # key, however many actions a hot key has.
+        per_key = keys.groupBy("_key").agg(F.count(F.lit(1)).alias("n"))
         ids = sized_broadcast(dim.select(F.col(dim_key).alias("_id")).distinct())
-        orphans = keys.join(ids, F.col("_key") == F.col("_id"), "left_anti")
-        # Reduce to one row per offending id before counting distinct ids.
-        per_id = orphans.groupBy("_key").agg(F.count(F.lit(1)).alias("n"))
+        per_id = per_key.join(ids, F.col("_key") == F.col("_id"), "left_anti")
         return per_id.agg(
             F.lit(name).alias("check"),
             F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),

@@ -211,13 +211,21 @@ def run_available(
 
 # --- the job over a stored record table --------------------------------------
 
+# Files of the stored table taken per micro-batch, so a large table is
+# processed in bounded steps. Results are exact when files hold the log in
+# ingest order, as log segments do; otherwise use the batch backfill.
+FILES_PER_TRIGGER = 64
+
+
 def replay_table(
     spark: SparkSession, data_dir: str, threshold: int = bl.DEFAULT_THRESHOLD,
     batch_mode: str = "ingest", work_dir: str | None = None,
+    files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> AdsJobState:
     """Run the job over the stored record table as a stream."""
     config = AdsJobConfig(work_dir or new_work_dir(spark, "ads-job"), threshold, batch_mode)
-    return run_available(spark, streams.record_table_stream(spark, data_dir), config)
+    source = streams.record_table_stream(spark, data_dir, files_per_trigger)
+    return run_available(spark, source, config)
 
 
 def blacklist(spark: SparkSession, data_dir: str) -> DataFrame:

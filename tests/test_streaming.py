@@ -21,7 +21,7 @@ from shoplens.streaming import ads_stream
 D1 = 1_772_323_200_000  # 2026-03-01 00:00:00 UTC in ms
 D2 = D1 + 86_400_000
 
-# (batch, day start, user, ad, count); threshold 3, one area and city.
+# One list per batch of (day start, user, ad, clicks); threshold 3, one area and city.
 BATCHES = [
     [(D1, "u1", "1", 2), (D1, "u2", "1", 2), (D1, "u2", "2", 2)],
     [(D1, "u1", "1", 2)],
@@ -166,3 +166,18 @@ def test_rejects_are_quarantined(spark, small_dir):
     assert quarantined.exceptAll(batch).count() == 0
     assert batch.exceptAll(quarantined).count() == 0
     assert quarantined.where(F.col("reason").isNull()).count() == 0
+
+
+def test_live_mode_single_batch_matches_brute_force(spark, small_dir):
+    """With the table delivered as one micro-batch, every click is admitted
+    and the banned clickers are the users the batch blacklist names."""
+    got = ads_stream.live_blacklist_totals(spark, small_dir)
+    clicks = ads.parse_records(ad_reports.src.ad_records(spark, small_dir))
+    banned = ads.blacklist_users(clicks, 100).select("user_id")
+    totals = ads.area_ad_clicks(clicks)
+    flagged = (clicks.join(banned, "user_id", "left_semi").groupBy("day", "area", "ads_id")
+               .agg(F.countDistinct("user_id").alias("banned_clickers")))
+    want = totals.join(flagged, ["day", "area", "ads_id"], "left").select(
+        "day", "area", "ads_id", "clicks",
+        F.coalesce("banned_clickers", F.lit(0)).cast("bigint").alias("banned_clickers"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
