@@ -15,13 +15,14 @@ the days its clicks fall on.
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplens.sinks.tables import path_exists
+from shoplens.sinks.tables import list_names, path_exists, touch
 
 EPOCH = "epoch"
 
@@ -84,52 +85,128 @@ class FoldedState:
 
     ``combine`` maps each value column to the aggregate that merges deltas
     (``sum`` for counters, ``min`` for first-seen batch numbers).
+
+    Without ``split_col`` a fold writes the whole state as one snapshot.
+    With it, snapshots are kept per split value (``day=<d>/epoch=<s>``) and a
+    fold rewrites only the values touched since the previous fold, so its
+    cost follows recent activity, not the whole history. A marker written
+    after each complete fold tells readers which folds they may use.
     """
 
     def __init__(
         self, spark: SparkSession, root: str, schema: T.StructType, keys: list[str],
         combine: dict[str, str], fold_every: int = 50, split_col: str | None = None,
     ):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
         self.keys = keys
         self.combine = combine
         self.fold_every = fold_every
         self.split_col = split_col
-        self.deltas = EpochTable(spark, f"{root}/deltas", schema, split_col)
-        self.snapshots = EpochTable(spark, f"{root}/snapshots", schema, split_col)
+        self.deltas = EpochTable(spark, f"{self.root}/deltas", schema, split_col)
+        self.snapshots = EpochTable(spark, f"{self.root}/snapshots", schema)
+
+    @property
+    def _cols(self) -> list[str]:
+        return [*self.keys, *self.combine]
 
     def _merge(self, df: DataFrame) -> DataFrame:
         aggs = [getattr(F, fn)(c).alias(c) for c, fn in self.combine.items()]
         return df.groupBy(*self.keys).agg(*aggs)
 
-    def _latest_snapshot(self, epoch: int) -> int | None:
-        """The newest complete snapshot taken before batch ``epoch``."""
+    def _fold_marker(self, epoch: int) -> str:
+        return f"{self.root}/folds/{epoch}"
+
+    def _last_fold(self, epoch: int) -> int | None:
+        """The newest complete fold taken before batch ``epoch``."""
         s = ((epoch - 1) // self.fold_every) * self.fold_every
         while s > 0:
-            if s < epoch and self.snapshots.has(s):
+            done = (self.snapshots.has(s) if self.split_col is None
+                    else path_exists(self.spark, self._fold_marker(s)))
+            if s < epoch and done:
                 return s
             s -= self.fold_every
         return None
 
+    # --- per-split snapshots ----------------------------------------------
+    def _split_dir(self, value) -> str:
+        name = "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
+        return f"{self.root}/split_snapshots/{self.split_col}={name}"
+
+    def _split_snapshot(self, value, upto: int) -> str | None:
+        """Path of the newest snapshot of one split value taken at or before ``upto``."""
+        epochs = []
+        for name in list_names(self.spark, self._split_dir(value)):
+            if name.startswith(f"{EPOCH}="):
+                e = int(name.split("=", 1)[1])
+                if e <= upto:
+                    epochs.append(e)
+        return f"{self._split_dir(value)}/{EPOCH}={max(epochs)}" if epochs else None
+
+    def _read_split_snapshots(self, values: Sequence, upto: int) -> DataFrame | None:
+        paths = [p for p in (self._split_snapshot(v, upto) for v in values) if p]
+        if not paths:
+            return None
+        full = T.StructType([*self.schema.fields, T.StructField(EPOCH, T.LongType())])
+        return (self.spark.read.schema(full).option("basePath", f"{self.root}/split_snapshots")
+                .parquet(*paths).select(*self._cols))
+
+    def _split_values_since(self, start: int, end: int) -> list:
+        """Split values touched by the deltas of batches start..end-1."""
+        touched = self.deltas.read_epochs(range(start, end)).select(self.split_col).distinct()
+        return [r[0] for r in touched.collect()]
+
+    # --- reads and writes ---------------------------------------------------
     def as_of(self, epoch: int, only: Sequence | None = None) -> DataFrame:
         """State after every batch before ``epoch``; with ``only``, just the
         rows whose split column takes one of those values."""
-        cols = [*self.keys, *self.combine]
-        snap = self._latest_snapshot(epoch)
-        first_delta = 0 if snap is None else snap + 1
-        parts = self.deltas.read_epochs(range(first_delta, epoch)).select(*cols)
-        if snap is not None:
-            parts = self.snapshots.read_epochs([snap]).select(*cols).unionByName(parts)
+        fold = self._last_fold(epoch)
+        first_delta = 0 if fold is None else fold + 1
+        parts = self.deltas.read_epochs(range(first_delta, epoch)).select(*self._cols)
+        if fold is not None:
+            if self.split_col is None:
+                base = self.snapshots.read_epochs([fold]).select(*self._cols)
+            else:
+                values = only if only is not None else self._all_split_values()
+                base = self._read_split_snapshots(values, fold)
+            if base is not None:
+                parts = base.unionByName(parts)
         return self._merge(_only(parts, self.split_col, only))
 
+    def _all_split_values(self) -> list:
+        names = list_names(self.spark, f"{self.root}/split_snapshots")
+        values = []
+        for name in names:
+            if not name.startswith(f"{self.split_col}="):
+                continue
+            raw = name.split("=", 1)[1]
+            values.append(None if raw == "__HIVE_DEFAULT_PARTITION__" else _dt.date.fromisoformat(raw))
+        return values
+
     def write(self, epoch: int, delta: DataFrame) -> None:
         self.deltas.write(epoch, delta)
         if epoch > 0 and epoch % self.fold_every == 0:
+            self._fold(epoch)
+
+    def _fold(self, epoch: int) -> None:
+        if self.split_col is None:
             self.snapshots.write(epoch, self.as_of(epoch + 1))
+            return
+        previous = self._last_fold(epoch)
+        start = 0 if previous is None else previous + 1
+        values = self._split_values_since(start, epoch + 1)
+        if values:
+            state = self.as_of(epoch + 1, only=values).withColumn(EPOCH, F.lit(epoch).cast("bigint"))
+            cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
+            (state.select(*cols, EPOCH).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic")
+             .partitionBy(self.split_col, EPOCH).parquet(f"{self.root}/split_snapshots"))
+        touch(self.spark, self._fold_marker(epoch))
 
     def current(self) -> DataFrame:
         """The state after every committed batch (lists the whole table)."""
-        cols = [*self.keys, *self.combine]
-        return self._merge(self.deltas.read().select(*cols))
+        return self._merge(self.deltas.read().select(*self._cols))
 
 
 def latest_per_key(table: EpochTable, keys: list[str], values: list[str]) -> DataFrame:

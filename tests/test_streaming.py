@@ -145,8 +145,36 @@ def test_state_folding_keeps_totals(spark, work):
     config = ads_stream.AdsJobConfig(f"{work}/job", threshold=3, batch_mode="epoch", fold_every=2)
     state = ads_stream.run_available(spark, record_folder_stream(spark, folder, 1), config)
     assert final_top3(state) == EXPECTED_TOP3
-    snap = state.totals.snapshots.read().select("epoch").distinct().collect()
-    assert [r["epoch"] for r in snap] == [2]
+    from shoplens.sinks.tables import list_names
+
+    assert list_names(spark, f"{state.totals.root}/folds") == ["2"]
+    # Only the days touched in batches 1-2 were folded at batch 2.
+    days = sorted(list_names(spark, f"{state.totals.root}/split_snapshots"))
+    assert days == ["day=2026-03-01", "day=2026-03-02"]
+    snap = spark.read.parquet(f"{state.totals.root}/split_snapshots")
+    assert {r["epoch"] for r in snap.select("epoch").distinct().collect()} == {2}
+    bans = list_names(spark, f"{state.bans.root}/snapshots")
+    assert "epoch=2" in bans
+
+
+def test_folds_keep_untouched_days(spark, work):
+    """A day folded once and not touched again is read from its old snapshot."""
+    folder = local_path(f"{work}/in")
+    offset = 0
+    plan = [0, 1, 2, 3, 2, 2, 2]  # later batches touch only the second day
+    for i, b in enumerate(plan):
+        rows = [(0, offset + j, r[2], r[3]) for j, r in enumerate(batch_rows(b, 0))]
+        offset += len(rows)
+        write_batch_file(folder, i, rows)
+    config = ads_stream.AdsJobConfig(f"{work}/job", threshold=100, batch_mode="epoch", fold_every=2)
+    state = ads_stream.run_available(spark, record_folder_stream(spark, folder, 1), config)
+    got = {(str(r["day"]), r["ads_id"]): r["clicks"] for r in
+           ads.area_ad_clicks_from_totals(state.area_city_clicks()).collect()}
+    # Day 1: batches 0, 1, 3 -> ad 1: 2+2+2+1, ad 2: 2. Day 2: four copies of batch 2.
+    assert got == {("2026-03-01", "1"): 7, ("2026-03-01", "2"): 2,
+                   ("2026-03-02", "1"): 4, ("2026-03-02", "2"): 4}
+    totals = state.totals.as_of(7, only=[dt.date(2026, 3, 1), dt.date(2026, 3, 2)])
+    assert totals.agg(F.sum("clicks")).first()[0] == 7 + 2 + 4 + 4
 
 
 def test_no_bans_stream_equals_batch(spark, small_dir):
