@@ -30,7 +30,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplens import schemas
 from shoplens.functions.adlog import ingest_batch
 from shoplens.operators import ads
 from shoplens.operators import blacklist as bl
@@ -38,7 +37,7 @@ from shoplens.session import new_work_dir
 from shoplens.sources import streams
 from shoplens.streaming.state import EpochTable, FoldedState, latest_per_key
 
-_S, _L, _D, _TS, _I = T.StringType(), T.LongType(), T.DateType(), T.TimestampType(), T.IntegerType()
+_S, _L, _D, _I = T.StringType(), T.LongType(), T.DateType(), T.IntegerType()
 
 
 def _schema(*fields) -> T.StructType:
