@@ -70,13 +70,15 @@ class AdsJobConfig:
     # "epoch": each micro-batch is one logical batch (a live source).
     batch_mode: str = "ingest"
     batch_seconds: int = 5
-    fold_every: int = 50
+    # Batches between folds. Below 32 delta folders per read, Spark lists
+    # them on the driver instead of starting a listing job.
+    fold_every: int = 25
 
 
 class AdsJobState:
     """The job's tables under one work folder."""
 
-    def __init__(self, spark: SparkSession, work_dir: str, fold_every: int = 50):
+    def __init__(self, spark: SparkSession, work_dir: str, fold_every: int = 25):
         w = work_dir.rstrip("/")
         self.checkpoint = f"{w}/checkpoint"
         self.admitted = EpochTable(spark, f"{w}/admitted", ADMITTED_SCHEMA)

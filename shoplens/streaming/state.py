@@ -95,7 +95,7 @@ class FoldedState:
 
     def __init__(
         self, spark: SparkSession, root: str, schema: T.StructType, keys: list[str],
-        combine: dict[str, str], fold_every: int = 50, split_col: str | None = None,
+        combine: dict[str, str], fold_every: int = 25, split_col: str | None = None,
     ):
         self.spark = spark
         self.root = root.rstrip("/")

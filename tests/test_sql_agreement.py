@@ -123,3 +123,15 @@ def test_stream_views_medium(replayed_medium, medium_db, view):
 def test_ingest_stream(spark, small_dir, small_db):
     ok, msg = same(ads_stream.ingest_records(spark, small_dir), small_db, sql.STREAM_ADS_INGEST)
     assert ok, msg
+
+
+@pytest.fixture(scope="module")
+def replayed_odd(spark, odd_dir):
+    return ads_stream.replay_table(spark, odd_dir)
+
+
+@pytest.mark.parametrize("view", ["blacklist", "admitted", "totals", "top3", "kv_totals"])
+def test_stream_views_odd_rows(replayed_odd, odd_db, view):
+    fn, query = STREAM_VIEWS[view]
+    ok, msg = same(fn(replayed_odd), odd_db, query)
+    assert ok, msg
