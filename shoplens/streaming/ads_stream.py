@@ -255,6 +255,12 @@ def area_top3_ads(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_table(spark, data_dir).area_top3_ads()
 
 
+def quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records the job could not parse, as written to its quarantine table
+    beside the other outputs, with partition, offset, line and reason."""
+    return replay_table(spark, data_dir).reject_records()
+
+
 def realtime_ads_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job; returns the final running totals."""
     return replay_table(spark, data_dir).area_city_clicks()
