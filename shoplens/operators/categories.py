@@ -116,7 +116,7 @@ def category_top10(actions: DataFrame, users: DataFrame, cohort: Cohort, k: int
 
 def top_category_clicks(actions: DataFrame, categories: DataFrame) -> DataFrame:
     """Click rows whose click category is in ``categories`` (column category_id)."""
-    wanted = F.broadcast(categories.select(F.col("category_id").alias("_cat")).distinct())
+    wanted = sized_broadcast(categories.select(F.col("category_id").alias("_cat")).distinct())
     return (
         actions.where(is_click())
         .join(wanted, F.col("click_category_id") == F.col("_cat"), "left_semi")

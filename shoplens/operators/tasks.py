@@ -18,7 +18,9 @@ from shoplens.operators.categories import (
     COUNT_COLUMNS, category_order, session_order, category_events, count_kinds,
 )
 from shoplens.operators.conditions import valid_tasks, within_task
-from shoplens.operators.ranking import grouped_top, sized_broadcast
+from shoplens.operators.ranking import (
+    BROADCAST_LIMIT_BYTES, estimated_bytes, grouped_top, sized_broadcast,
+)
 
 
 def _users_by_age(users: DataFrame) -> DataFrame:
@@ -55,13 +57,17 @@ def category_top10_sessions_all_tasks(
         .agg(F.count(F.lit(1)).alias("click_count"))
     )
     with_age = per_user.join(sized_broadcast(_users_by_age(users)), "user_id")
-    # At most k categories per task: a bounded list, broadcast with the
-    # task's bounds so the date and age test runs inside the join.
-    task_cats = top.select("task_id", "category_id").join(
-        valid_tasks(tasks), "task_id"
-    ).withColumnRenamed("category_id", "_cat")
+    # At most k categories per task, so the list is at most k times the task
+    # table; when that table passes the size check the list is broadcast with
+    # each task's bounds, and the date and age test runs inside the join.
+    valid = valid_tasks(tasks)
+    task_cats = top.select("task_id", "category_id").join(valid, "task_id").withColumnRenamed(
+        "category_id", "_cat")
+    size = estimated_bytes(valid)
+    if size is not None and size * k <= BROADCAST_LIMIT_BYTES:
+        task_cats = F.broadcast(task_cats)
     matched = with_age.join(
-        F.broadcast(task_cats),
+        task_cats,
         (F.col("category_id") == F.col("_cat")) & within_task(F.col("date"), F.col("age")),
     )
     counts = matched.groupBy("task_id", "category_id", "session_id").agg(
