@@ -22,6 +22,24 @@ RECOMMENDED_CONF = {
 }
 
 
+def scale_conf(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 * 1024**2) -> dict:
+    """Shuffle and scan settings for a run over ``input_bytes`` of input on
+    ``total_cores`` executor cores.
+
+    Shuffles start with enough partitions that each holds about
+    ``target_partition_bytes`` of input (at least two per core), and adaptive
+    execution then merges small ones and splits skewed ones. Scans read
+    splits of the same size.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_bytes),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "shoplens", **conf: str) -> SparkSession:
     """Create or fetch a session with the recommended settings applied."""
     builder = SparkSession.builder.appName(app_name)

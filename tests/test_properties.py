@@ -93,3 +93,11 @@ def test_load_tables_round_trip(spark, small_dir):
               for r in jobs.load_action_tables(spark, small_dir, preview_rows=0).collect()}
     for name in jobs.ACTION_TABLES:
         assert counts[name] == src.read_table(spark, small_dir, name).count()
+
+
+def test_scale_conf_sizes_partitions():
+    from shoplens.session import scale_conf
+
+    conf = scale_conf(100 * 1024**4, 8000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 409600
+    assert int(scale_conf(10**6, 8)["spark.sql.shuffle.partitions"]) == 16
