@@ -22,21 +22,26 @@ RECOMMENDED_CONF = {
 }
 
 
-def scale_conf(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 * 1024**2) -> dict:
+def scale_conf(
+    input_bytes: int, total_cores: int,
+    split_bytes: int = 256 * 1024**2, input_per_shuffle_partition: int = 1024**3,
+) -> dict:
     """Shuffle and scan settings for a run over ``input_bytes`` of input on
     ``total_cores`` executor cores.
 
-    Shuffles start with enough partitions that each holds about
-    ``target_partition_bytes`` of input (at least two per core), and adaptive
-    execution then merges small ones and splits skewed ones. Scans read
-    splits of the same size.
+    Scans read ``split_bytes`` splits. Shuffles carry pruned, partially
+    aggregated rows -- a fraction of the input -- so they start with one
+    partition per ``input_per_shuffle_partition`` of input, at least two and
+    at most 32 per core (more only multiplies shuffle blocks); adaptive
+    execution then merges small partitions and splits skewed ones.
     """
-    partitions = max(2 * total_cores, -(-input_bytes // target_partition_bytes))
+    wanted = -(-input_bytes // input_per_shuffle_partition)
+    partitions = max(2 * total_cores, min(wanted, 32 * total_cores))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
-        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(split_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024**2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(split_bytes),
     }
 
 

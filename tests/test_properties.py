@@ -99,5 +99,5 @@ def test_scale_conf_sizes_partitions():
     from shoplens.session import scale_conf
 
     conf = scale_conf(100 * 1024**4, 8000)
-    assert int(conf["spark.sql.shuffle.partitions"]) == 409600
+    assert int(conf["spark.sql.shuffle.partitions"]) == 102400
     assert int(scale_conf(10**6, 8)["spark.sql.shuffle.partitions"]) == 16
