@@ -101,3 +101,12 @@ def test_scale_conf_sizes_partitions():
     conf = scale_conf(100 * 1024**4, 8000)
     assert int(conf["spark.sql.shuffle.partitions"]) == 102400
     assert int(scale_conf(10**6, 8)["spark.sql.shuffle.partitions"]) == 16
+
+
+def test_command_line_report(spark, small_dir, tmp_path):
+    from shoplens.__main__ import main
+
+    out = str(tmp_path / "counts")
+    assert main(["report", "category_counts", "--data", small_dir, "--out", out]) == 0
+    written = spark.read.parquet(out)
+    assert multiset_equal(written, category_reports.category_counts(spark, small_dir))
