@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.operators.categories import category_events, count_kinds
@@ -58,6 +58,16 @@ def typed_actions(actions: DataFrame) -> TypedActions:
     return TypedActions(rows, quarantine)
 
 
+def action_time_strings(event_ts: Column) -> list[Column]:
+    """The stored ``date`` and ``action_time`` strings of an instant, in UTC
+    whatever the session time zone: the inverse of ``typed_actions``."""
+    utc = F.to_utc_timestamp(event_ts, F.current_timezone())
+    return [
+        F.date_format(utc, "yyyy-MM-dd").alias("date"),
+        F.date_format(utc, "yyyy-MM-dd HH:mm:ss").alias("action_time"),
+    ]
+
+
 def dimension_orphans(
     actions: DataFrame, users: DataFrame, products: DataFrame, cities: DataFrame
 ) -> DataFrame:

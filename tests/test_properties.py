@@ -110,3 +110,17 @@ def test_command_line_report(spark, small_dir, tmp_path):
     assert main(["report", "category_counts", "--data", small_dir, "--out", out]) == 0
     written = spark.read.parquet(out)
     assert multiset_equal(written, category_reports.category_counts(spark, small_dir))
+
+
+def test_action_times_round_trip(spark, small_dir):
+    """Formatting the parsed timestamp gives back the stored action_time, and
+    the date string for rows whose session did not cross midnight."""
+    from shoplens.operators.quality import action_time_strings, typed_actions
+
+    rows = typed_actions(src.actions(spark, small_dir)).rows
+    back = rows.select("action_time", *[c.alias("_" + n) for c, n in
+                                        zip(action_time_strings(F.col("event_ts")), ["date", "time"])])
+    assert back.where(F.col("action_time") != F.col("_time")).count() == 0
+    same_day = rows.where(F.substring("action_time", 1, 10) == F.col("date"))
+    formatted = same_day.select(F.col("date"), action_time_strings(F.col("event_ts"))[0].alias("d"))
+    assert formatted.where(F.col("date") != F.col("d")).count() == 0
