@@ -30,6 +30,7 @@ def _users_by_age(users: DataFrame) -> DataFrame:
 def category_top10_all_tasks(
     actions: DataFrame, users: DataFrame, tasks: DataFrame, k: int = 10
 ) -> DataFrame:
+    """Per valid task, its top ``k`` categories by clicks, orders, payments."""
     per_user = count_kinds(
         category_events(actions, keep=("user_id", "date")), ["user_id", "date", "category_id"]
     )
@@ -49,10 +50,15 @@ def category_top10_sessions_all_tasks(
     actions: DataFrame, users: DataFrame, tasks: DataFrame, k: int = 10,
     top: DataFrame | None = None,
 ) -> DataFrame:
+    """Per valid task and top category, the ``k`` sessions with most clicks."""
     if top is None:
         top = category_top10_all_tasks(actions, users, tasks)
+    # Only categories on some task's top list can appear in the result; drop
+    # the other clicks before they are counted and shuffled.
+    wanted = sized_broadcast(top.select(F.col("category_id").alias("_top")).distinct())
     per_user = (
         actions.where(is_click())
+        .join(wanted, F.col("click_category_id") == F.col("_top"), "left_semi")
         .groupBy("user_id", "date", "session_id", F.col("click_category_id").alias("category_id"))
         .agg(F.count(F.lit(1)).alias("click_count"))
     )
