@@ -41,8 +41,10 @@ class EpochTable:
         return f"{self.root}/{EPOCH}={epoch}"
 
     def write(self, epoch: int, df: DataFrame) -> None:
+        """Replace batch ``epoch`` as a whole, whatever the session's
+        partition-overwrite setting, so its success marker always appears."""
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
-        writer = df.select(*cols).write.mode("overwrite")
+        writer = df.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "static")
         if self.split_col:
             writer = writer.partitionBy(self.split_col)
         writer.parquet(self.partition_path(epoch))
