@@ -148,10 +148,12 @@ def process_batch(records: DataFrame, epoch: int, state: AdsJobState, config: Ad
         admitted = step.admitted.persist()
         cached += [new_bans, admitted]
         # Writing the admitted clicks computes and caches the bans and the
-        # admitted rows that every other output is derived from.
+        # admitted rows that every other output is derived from; writing the
+        # total deltas next caches them for the key-value outputs.
         state.admitted.write(epoch, admitted)
         delta = ads.area_city_ad_clicks(admitted).persist()
         cached.append(delta)
+        state.totals.write(epoch, delta)
 
         # Absolute values for the keys this batch changed: earlier total plus
         # this batch's count, written as a new version of those keys only.
@@ -168,7 +170,6 @@ def process_batch(records: DataFrame, epoch: int, state: AdsJobState, config: Ad
             lambda: state.rejects.write(epoch, ads.rejected(tagged)),
             lambda: state.bans.write(epoch, new_bans),
             lambda: state.counters.write(epoch, step.counter_deltas),
-            lambda: state.totals.write(epoch, delta),
             lambda: state.kv_totals.write(epoch, current),
             lambda: state.kv_top3.write(epoch, top3),
         )

@@ -44,7 +44,12 @@ class EpochTable:
         """Replace batch ``epoch`` as a whole, whatever the session's
         partition-overwrite setting, so its success marker always appears."""
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
-        writer = df.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "static")
+        out = df.select(*cols)
+        if self.split_col:
+            # One file per split value: a batch's rows are bounded, and later
+            # reads open one file per day instead of one per task and day.
+            out = out.repartition(self.split_col)
+        writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if self.split_col:
             writer = writer.partitionBy(self.split_col)
         writer.parquet(self.partition_path(epoch))
@@ -201,7 +206,9 @@ class FoldedState:
         if values:
             state = self.as_of(epoch + 1, only=values).withColumn(EPOCH, F.lit(epoch).cast("bigint"))
             cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
-            (state.select(*cols, EPOCH).write.mode("overwrite")
+            # A day's whole state can be large: spread it over tasks by key.
+            (state.select(*cols, EPOCH).repartition(self.split_col, *self.keys)
+             .write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic")
              .partitionBy(self.split_col, EPOCH).parquet(f"{self.root}/split_snapshots"))
         touch(self.spark, self._fold_marker(epoch))
