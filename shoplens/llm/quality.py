@@ -40,7 +40,7 @@ def blocks(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndar
 
     def laid() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         starts = np.cumsum([0] + [len(p) // STEP for p in parts[:-1]])
-        counts = [(len(p) - WIDTH) // STEP for p in parts]
+        counts = [min(BLOCK, len(p) - WIDTH) // STEP for p in parts]
         return np.frombuffer(b"".join(parts), np.uint8), np.array(owners), np.stack([starts, starts + np.maximum(1, counts)], 1)
 
     for owner, text in enumerate(texts):
