@@ -28,7 +28,7 @@ SENTENCE_PENALTY, WORD_PENALTY = 2, 24
 #: Tokens after which a cut inside a long sentence is considered.
 LONGEST_UNCUT = 64
 #: Words whose token ids a worker keeps before it starts anew.
-CACHE_SIZE = 400_000
+CACHE_SIZE = 800_000
 #: Tokens that a task holds before it writes the sequences that are settled.
 SETTLE_TOKENS = 1 << 20
 

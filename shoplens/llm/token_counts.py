@@ -5,6 +5,10 @@ and what stands before that token is encoded as if it stood alone. So the count
 at each position follows from an earlier one (dynamic programming over
 prefixes), and one pass answers every question about budgets: how many tokens
 a text has, and how much of it fits into a limit.
+
+No token crosses from a word into the white space after it. The counts up to
+there are kept for all words of a text; those inside a word are worked out when
+a question falls on it, from the count before it.
 """
 
 from __future__ import annotations
@@ -23,16 +27,11 @@ from tokenizers import Tokenizer
 from shoplens.llm.batches import SPACED_WORDS, WHITE_SPACE, text_slices
 
 #: Entries that a worker keeps of each cache before it starts anew.
-CACHE_SIZE = 400_000
+CACHE_SIZE = 800_000
 
 
 class PrefixCounter:
-    """Counts tokens of all prefixes for a byte-level BPE file of ``tokenizers``.
-
-    Text is cut before each run of white space. No token crosses such a cut,
-    so the counts of a text are the sums over its pieces, and pieces repeat
-    enough to be worth remembering.
-    """
+    """Counts tokens of prefixes for a byte-level BPE file of ``tokenizers``."""
 
     def __init__(self, path: str) -> None:
         self._tokenizer = Tokenizer.from_file(path)
@@ -41,23 +40,40 @@ class PrefixCounter:
         self._vocabulary = self._tokenizer.get_vocab(with_added_tokens=False)
         self._longest = max(map(len, self._vocabulary))
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._steps: dict[str, bytes] = {}
+        self._sizes: dict[str, int] = {}
         self._fits = lru_cache(CACHE_SIZE)(self._encodes_as)
         self._counted = lru_cache(CACHE_SIZE)(self._count_prefixes)
 
-    def counts(self, text: str) -> np.ndarray:
-        """Element i is the number of tokens of ``text[: i + 1]``."""
-        steps, pieces = self._steps, SPACED_WORDS.findall(text)
+    def at_words(self, text: str) -> tuple[list[str], np.ndarray]:
+        """The pieces of ``text``, each a word with the white space before it, and the token count up to each end."""
+        sizes, pieces = self._sizes, SPACED_WORDS.findall(text)
         try:
-            changes = b"".join([steps[p] for p in pieces])
+            counts = [sizes[p] for p in pieces]
         except KeyError:
-            if len(steps) > CACHE_SIZE:
-                steps.clear()
-            for piece in pieces:
-                if piece not in steps:
-                    steps[piece] = np.diff(self._piece(piece), prepend=0).astype("<i2").tobytes()
-            changes = b"".join([steps[p] for p in pieces])
-        return np.cumsum(np.frombuffer(changes, "<i2"), dtype=np.int64)
+            if len(sizes) > CACHE_SIZE:
+                sizes.clear()
+            new = list({p for p in pieces if p not in sizes})
+            sizes.update(zip(new, map(len, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True))
+            counts = [sizes[p] for p in pieces]
+        return pieces, np.cumsum(counts, dtype=np.int64)
+
+    def counts(self, text: str) -> list[int]:
+        """Element i is the number of tokens of ``text[: i + 1]``."""
+        pieces, totals = self.at_words(text)
+        return [before + n for p, before in zip(pieces, [0, *totals.tolist()], strict=False) for n in self._piece(p)]
+
+    def fit(self, text: str, limit: int) -> tuple[int, int]:
+        """The number of tokens, and the most leading characters that take at most ``limit`` tokens."""
+        if not text:
+            return 0, 0
+        pieces, totals = self.at_words(text)
+        if totals[-1] <= limit:
+            return int(totals[-1]), len(text)
+        # A count may fall again inside a word, so the last place within the limit lies in the first word beyond it.
+        full = int(np.searchsorted(totals, limit, "right"))
+        before = int(totals[full - 1]) if full else 0
+        inside = [i for i, n in enumerate(self._piece(pieces[full]), 1) if before + n <= limit]
+        return int(totals[-1]), sum(map(len, pieces[:full])) + (inside[-1] if inside else 0)
 
     def _encodes_as(self, left: str, right: str) -> bool:
         """Whether the two tokens' joint text is encoded as just these two."""
@@ -129,11 +145,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int) -> DataFrame:
         counter = _counter(tokenizer)
         for batch in text_slices(batches):
             sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0)
-            totals, fits = [], []
-            for text in batch.column("text").to_pylist():
-                counts = np.concatenate([[0], counter.counts(text)]) if text else np.zeros(1, np.int64)
-                totals.append(counts[-1])
-                fits.append(np.flatnonzero(counts <= limit)[-1])
+            found = [counter.fit(t or "", limit) for t in batch.column("text").to_pylist()]
+            totals, fits = zip(*found, strict=True)
             yield pa.record_batch(
                 [batch.column("doc_id"), sizes.cast(pa.int64()), pa.array(totals, pa.int64()), pa.array(fits, pa.int64())],
                 ["doc_id", "n_bytes", "n_tokens", "fit_chars"],

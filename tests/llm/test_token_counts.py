@@ -22,13 +22,20 @@ TEXTS = [
 
 @pytest.mark.parametrize("text", TEXTS)
 def test_every_prefix_is_counted_as_the_library_encodes_it(text):
-    assert COUNTER.counts(text).tolist() == [len(LIBRARY.encode(text[: i + 1])) for i in range(len(text))]
+    assert COUNTER.counts(text) == [len(LIBRARY.encode(text[: i + 1])) for i in range(len(text))]
 
 
 @settings(max_examples=150, deadline=None)
 @given(st.text(st.sampled_from("the'relvsd tion\n  ,.!é東🙂<|endoftext>12"), min_size=1, max_size=40))
 def test_random_texts(text):
-    assert COUNTER.counts(text).tolist() == [len(LIBRARY.encode(text[: i + 1])) for i in range(len(text))]
+    assert COUNTER.counts(text) == [len(LIBRARY.encode(text[: i + 1])) for i in range(len(text))]
+
+
+@settings(max_examples=100, deadline=None)
+@given(st.text(st.sampled_from("the'rel tion\n ,é🙂"), max_size=40), st.integers(1, 9))
+def test_longest_prefix_within_a_limit(text, limit):
+    counts = [0, *COUNTER.counts(text)]
+    assert COUNTER.fit(text, limit) == (counts[-1], len(text) if counts[-1] <= limit else max(i for i, n in enumerate(counts) if n <= limit))
 
 
 def test_rows(spark):
