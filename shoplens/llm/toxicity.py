@@ -216,6 +216,18 @@ def tag_toxicity(docs: DataFrame, tagger: SpanTagger) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(tag, f"doc_id {kind}, score double, spans array<struct<start:long,end:long>>")
 
 
+def without_toxic(docs: DataFrame, tagger: SpanTagger, threshold: float = 0.7) -> DataFrame:
+    """The rows of ``docs`` whose text scores below ``threshold``, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(tagger)
+
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            chances = shared.value.marginals([WORD.findall((t or "").lower()) for t in batch.column("text").to_pylist()])
+            yield batch.filter(pa.array([bool(c.max(initial=0) < threshold) for c in chances]))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document; a third of the labelled ones is held out of the fit."""
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))

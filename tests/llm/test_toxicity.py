@@ -4,7 +4,9 @@ import itertools
 
 import numpy as np
 
-from shoplens.llm.toxicity import CHAIN, SpanTagger, chains, fit_tagger, forward_backward, tag_toxicity, toxicity_scores
+from shoplens.llm.toxicity import (
+    CHAIN, SpanTagger, chains, fit_tagger, forward_backward, tag_toxicity, toxicity_scores, without_toxic,
+)
 
 # Harmless words stand for insults in the texts made up for these tests.
 CLEAN = ["the garden has a gate", "rain fell on the hill", "a boat and the sea", "the road to town"]
@@ -47,6 +49,7 @@ def test_learned_words_are_found_where_they_stand(spark):
     assert [r["score"] for r in got[3:]] == [0, 0, 0]
     assert [text[s["start"] : s["end"]] for s in got[1]["spans"]] == ["Zzgrim99", "blorp blorp", "blorp"]
     assert tag_toxicity(docs.limit(0), tagger).count() == 0
+    assert [r["doc_id"] for r in without_toxic(docs, tagger).collect()] == [2, 3, 4, 4]
 
 
 def test_without_toxic_samples_nothing_is_toxic():
