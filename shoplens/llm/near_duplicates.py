@@ -136,7 +136,7 @@ def near_duplicates(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """
     spark = docs.sparkSession
     similarity = Fraction(percent, 100)
-    parts = 2 * int(spark.conf.get("spark.sql.shuffle.partitions")) + 1
+    parts = int(1.5 * int(spark.conf.get("spark.sql.shuffle.partitions"))) | 1
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

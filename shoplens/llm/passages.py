@@ -190,7 +190,7 @@ def apply_to_repeats(
     doc_id comes before them.
     """
     # An odd number of groups, so that ids with a common step don't meet in a few.
-    parts = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) + 1
+    parts = int(1.5 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))) | 1
     width = 2 * windows.size - windows.gram
 
     def read(batch: pa.RecordBatch) -> tuple[np.ndarray, list[str], list[np.ndarray], Anchors]:
