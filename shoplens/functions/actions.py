@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 CLICK, ORDER, PAY, NONE = "click", "order", "pay", "none"
 
 # A token of an id list is a base-10 integer, optionally signed.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+
+# Characters that are trimmed from values typed by people or written by clients.
+WHITE_SPACE = " \t\n\r\f\x0b"
 
 
 def is_click(click_category_id: str | Column = "click_category_id") -> Column:
@@ -40,7 +43,7 @@ def id_list(ids: str | Column) -> Column:
     kept, so ``"2, 3,3,x,"`` gives ``[2, 3, 3]``.
     """
     c = F.col(ids) if isinstance(ids, str) else ids
-    tokens = F.transform(F.split(c, ","), lambda t: F.trim(t))
+    tokens = F.transform(F.split(c, ","), lambda t: F.trim(t, F.lit(WHITE_SPACE)))
     parsed = F.transform(
         tokens, lambda t: F.when(t.rlike(INTEGER_PATTERN), t.try_cast("bigint"))
     )

@@ -126,7 +126,8 @@ def late_clicks(records: DataFrame) -> DataFrame:
     largest ingest delay in milliseconds."""
     parsed = parse_records(records, keep=("ingest_ts",))
     arrival_day = utc_day(F.unix_millis("ingest_ts"))
-    delay = F.unix_millis("ingest_ts") - F.col("ts")
+    # Null for a timestamp so far off that the difference is no bigint; such a click has no delay.
+    delay = F.try_subtract(F.unix_millis("ingest_ts"), F.col("ts"))
     return parsed.groupBy("day").agg(
         F.count(F.lit(1)).alias("clicks"),
         F.count_if(arrival_day > F.col("day")).cast("bigint").alias("late_clicks"),

@@ -27,6 +27,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.operators.joins import null_safe_join
 from shoplens.operators.ranking import sized_broadcast
 
 DEFAULT_THRESHOLD = 100
@@ -75,7 +76,7 @@ def advance(
         base = prior_counters.select(
             "user_id", "day", "ads_id", F.col("clicks").alias("_base")
         )
-        per_batch = per_batch.join(base, ["user_id", "day", "ads_id"], "left")
+        per_batch = null_safe_join(per_batch, base, ["user_id", "day", "ads_id"])
     else:
         per_batch = per_batch.withColumn("_base", F.lit(0).cast("bigint"))
 

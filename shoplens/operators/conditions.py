@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.actions import INTEGER_PATTERN
+from shoplens.functions.actions import INTEGER_PATTERN, WHITE_SPACE
 
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+
+# from_json ignores what follows the object, so its outline is checked as well.
+OBJECT_PATTERN = r"(?s)^\s*\{.*\}\s*\z"
 
 KEYS = (("startDate", "start_date"), ("endDate", "end_date"),
         ("startAge", "start_age"), ("endAge", "end_age"))
@@ -15,7 +18,7 @@ KEYS = (("startDate", "start_date"), ("endDate", "end_date"),
 
 def _value(params: Column, key: str) -> Column:
     """The trimmed value of ``key``; missing, null and blank become null."""
-    v = F.trim(params.getItem(key))
+    v = F.trim(params.getItem(key), F.lit(WHITE_SPACE))
     return F.when(v != F.lit(""), v)
 
 
@@ -34,7 +37,10 @@ def parse_conditions(tasks: DataFrame) -> DataFrame:
     in the order checked: a null or non-object task_param, an unparsable
     value (startDate, endDate, startAge, endAge), then a start after its end.
     """
-    params = F.from_json(F.col("task_param"), "map<string,string>")
+    params = F.when(
+        F.col("task_param").rlike(OBJECT_PATTERN),
+        F.from_json(F.col("task_param"), "map<string,string>", {"allowSingleQuotes": "false"}),
+    )
     raw = {out: _value(F.col("_params"), key) for key, out in KEYS}
     parsed = {
         "start_date": _parse_date(raw["start_date"]),

@@ -33,6 +33,7 @@ from pyspark.sql import types as T
 from shoplens.functions.adlog import ingest_batch
 from shoplens.operators import ads
 from shoplens.operators import blacklist as bl
+from shoplens.operators.joins import null_safe_join
 from shoplens.session import new_work_dir
 from shoplens.sources import streams
 from shoplens.streaming.state import EpochTable, FoldedState, latest_per_key
@@ -97,7 +98,7 @@ class AdsJobState:
 
     # --- final views -------------------------------------------------------
     def blacklist(self) -> DataFrame:
-        return self.bans.deltas.read().groupBy("user_id").agg(F.min("ban_batch").alias("ban_batch"))
+        return self.bans.current()
 
     def admitted_clicks(self) -> DataFrame:
         return self.admitted.read().drop("epoch")
@@ -137,7 +138,8 @@ def process_batch(records: DataFrame, epoch: int, state: AdsJobState, config: Ad
         clicks = ads.accepted(tagged, keep=("log_partition", "log_offset", "batch"))
         # The event days in this batch: today plus the few old days that late
         # clicks revise. Only those days of the counters and totals are read.
-        days = [r["day"] for r in clicks.select("day").distinct().collect()]
+        # As strings, since a far-off timestamp gives a day that Python's dates can't hold.
+        days = [r["day"] for r in clicks.select(F.col("day").cast("string")).distinct().collect()]
         prior_totals = state.totals.as_of(epoch, only=days)
         step = bl.advance(
             clicks, config.threshold,
@@ -157,12 +159,12 @@ def process_batch(records: DataFrame, epoch: int, state: AdsJobState, config: Ad
 
         # Absolute values for the keys this batch changed: earlier total plus
         # this batch's count, written as a new version of those keys only.
-        current = delta.join(
-            prior_totals.withColumnRenamed("clicks", "_before"), TOTAL_KEYS, "left"
+        current = null_safe_join(
+            delta, prior_totals.withColumnRenamed("clicks", "_before"), TOTAL_KEYS
         ).select(*TOTAL_KEYS, (F.col("clicks") + F.coalesce(F.col("_before"), F.lit(0))).alias("clicks"))
         # Re-rank every (day, area) this batch touched over all its ads.
         day_areas = delta.select("day", "area").distinct()
-        touched = prior_totals.join(day_areas, ["day", "area"], "left_semi").unionByName(delta)
+        touched = null_safe_join(prior_totals, day_areas, ["day", "area"], "left_semi").unionByName(delta)
         area_ads = ads.area_ad_clicks_from_totals(touched)
         top3 = ads.top_ads_as_json(ads.top_ads(area_ads))
 
@@ -195,12 +197,12 @@ def start(
 
 
 def run_available(
-    spark: SparkSession, source: DataFrame, config: AdsJobConfig, timeout_s: int = 1800
+    spark: SparkSession, source: DataFrame, config: AdsJobConfig, timeout_s: int | None = None
 ) -> AdsJobState:
-    """Process everything the source holds now, then stop."""
+    """Process everything the source holds now, then stop. ``timeout_s`` limits the wait if given."""
     query, state = start(spark, source, config, trigger={"availableNow": True})
     try:
-        finished = query.awaitTermination(timeout_s)
+        finished = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination() is None
     finally:
         # Deregister the query so a later run may reuse its checkpoint.
         query.stop()
@@ -213,20 +215,17 @@ def run_available(
 
 # --- the job over a stored record table --------------------------------------
 
-# Files of the stored table taken per micro-batch, so a large table is
-# processed in bounded steps. Results are exact when files hold the log in
-# ingest order, as log segments do; otherwise use the batch backfill.
-FILES_PER_TRIGGER = 64
-
-
 def replay_table(
     spark: SparkSession, data_dir: str, threshold: int = bl.DEFAULT_THRESHOLD,
     batch_mode: str = "ingest", work_dir: str | None = None,
-    files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> AdsJobState:
-    """Run the job over the stored record table as a stream."""
+    """Run the job over the stored record table as a stream.
+
+    All files form one micro-batch: files don't hold the log in ingest order,
+    and bans depend on that order.
+    """
     config = AdsJobConfig(work_dir or new_work_dir(spark, "ads-job"), threshold, batch_mode)
-    source = streams.record_table_stream(spark, data_dir, files_per_trigger)
+    source = streams.record_table_stream(spark, data_dir)
     return run_available(spark, source, config)
 
 
@@ -357,7 +356,5 @@ def ingest_records(spark: SparkSession, data_dir: str, work_dir: str | None = No
         parsed.writeStream.format("parquet").option("path", f"{work}/out")
         .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start()
     )
-    if not query.awaitTermination(1800):
-        query.stop()
-        raise TimeoutError("ingest did not finish")
+    query.awaitTermination()
     return spark.read.schema(parsed.schema).parquet(f"{work}/out")

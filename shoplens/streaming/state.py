@@ -15,7 +15,6 @@ the days its clicks fall on.
 
 from __future__ import annotations
 
-import datetime as _dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,9 +45,9 @@ class EpochTable:
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
         out = df.select(*cols)
         if self.split_col:
-            # One file per split value: a batch's rows are bounded, and later
-            # reads open one file per day instead of one per task and day.
-            out = out.repartition(self.split_col)
+            # Few files per split value: later reads open them all. A value with
+            # many rows, as in a replay, is spread over several tasks.
+            out = out.hint("rebalance", self.split_col)
         writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if self.split_col:
             writer = writer.partitionBy(self.split_col)
@@ -80,8 +79,8 @@ class EpochTable:
 def _only(df: DataFrame, col: str | None, values: Sequence | None) -> DataFrame:
     if col is None or values is None:
         return df
-    present = [v for v in values if v is not None]
-    cond = F.col(col).isin(present) if present else F.lit(False)
+    present = [str(v) for v in values if v is not None]
+    cond = F.col(col).cast("string").isin(present) if present else F.lit(False)
     if any(v is None for v in values):
         cond = cond | F.col(col).isNull()
     return df.where(cond)
@@ -161,7 +160,7 @@ class FoldedState:
 
     def _split_values_since(self, start: int, end: int) -> list:
         """Split values touched by the deltas of batches start..end-1."""
-        touched = self.deltas.read_epochs(range(start, end)).select(self.split_col).distinct()
+        touched = self.deltas.read_epochs(range(start, end)).select(F.col(self.split_col).cast("string")).distinct()
         return [r[0] for r in touched.collect()]
 
     # --- reads and writes ---------------------------------------------------
@@ -188,7 +187,7 @@ class FoldedState:
             if not name.startswith(f"{self.split_col}="):
                 continue
             raw = name.split("=", 1)[1]
-            values.append(None if raw == "__HIVE_DEFAULT_PARTITION__" else _dt.date.fromisoformat(raw))
+            values.append(None if raw == "__HIVE_DEFAULT_PARTITION__" else raw)
         return values
 
     def write(self, epoch: int, delta: DataFrame) -> None:
@@ -214,8 +213,9 @@ class FoldedState:
         touch(self.spark, self._fold_marker(epoch))
 
     def current(self) -> DataFrame:
-        """The state after every committed batch (lists the whole table)."""
-        return self._merge(self.deltas.read().select(*self._cols))
+        """The state after every committed batch, from the newest snapshots and later deltas."""
+        names = [n for n in list_names(self.spark, self.deltas.root) if n.startswith(f"{EPOCH}=")]
+        return self.as_of(1 + max((int(n.split("=", 1)[1]) for n in names), default=-1))
 
 
 def latest_per_key(table: EpochTable, keys: list[str], values: list[str]) -> DataFrame:
