@@ -90,9 +90,16 @@ class Signatures:
             own = int(np.searchsorted(self.starts, size, "right")) - 1
             for group in (own, own - 1)[: 1 + (own > 0)]:
                 parts = self.parts(group)
-                sums = np.zeros(parts, _U)
-                np.add.at(sums, (mixed(items, 7) % _U(parts)).astype(np.int64), mixed(items, 8))
-                found.append(mixed(sums + np.arange(parts, dtype=_U), 3 * group + 1))
+                # An empty part says nothing about a set. In case that two sets agree in empty parts alone, sets with such
+                # parts are split anew, so often that the chance of agreeing in no other part is below that of equal hashes.
+                for again in range(-(-40 // parts)):
+                    place = (mixed(items, 7 + 100 * again) % _U(parts)).astype(np.int64)
+                    sums = np.zeros(parts, _U)
+                    np.add.at(sums, place, mixed(items, 8))
+                    filled = np.bincount(place, minlength=parts) > 0
+                    found.append(mixed(sums + np.arange(parts, dtype=_U), 3 * group + 1 + 1000 * again)[filled])
+                    if filled.all():
+                        break
         return np.concatenate(found)
 
 

@@ -72,6 +72,14 @@ def test_similar_sets_share_a_signature():
                         assert set(signatures.of(items[:size]).tolist()) & set(signatures.of(other).tolist()), (percent, size, lost, extra)
 
 
+def test_sets_without_common_items_share_no_signature():
+    rng = np.random.default_rng(2)
+    signatures = n.Signatures(Fraction(80, 100))
+    found = [np.unique(signatures.of(rng.integers(0, 2**63, size).astype(np.uint64))) for size in rng.integers(5, 300, 500)]
+    every = np.concatenate(found)
+    assert len(np.unique(every)) == len(every)
+
+
 def test_components_of_paths(spark):
     path = [(i, i + 1) for i in range(30)] + [(100, 99), (99, 98), (5, 5)]
     got = {r["id"]: r["component"] for r in connected_components(spark.createDataFrame(path, "a long, b long")).collect()}
