@@ -5,35 +5,42 @@ from __future__ import annotations
 import numpy as np
 
 
-def ranked(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order of ``keys``, and for each key the number of its class, from 1."""
-    order = np.argsort(keys, kind="stable")
-    ranks = np.empty(len(keys), np.int64)
-    ordered = keys[order]
-    ranks[order] = np.cumsum(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(keys) else 0
-    return order, ranks
-
-
-def _pairs(ranks: np.ndarray, step: int) -> np.ndarray:
-    following = np.zeros(len(ranks), np.int64)
-    following[: max(0, len(ranks) - step)] = ranks[step:]
-    return ranks << 32 | following
-
-
 def suffix_array(codes: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Starts of suffixes in the order of their first ``depth`` codes, and the class of each start.
 
     Starts in one class have equal first codes, where the array's end sorts
     before any code. Ranks for a length give those for twice the length
-    (prefix doubling); the last step takes two overlapping lengths.
+    (prefix doubling); the last step takes two overlapping lengths. Only
+    suffixes that are still equal to others are sorted again.
     """
-    order, ranks = ranked(codes)
-    length = 1
-    while length < depth:
+    size = len(codes)
+    order, ranks = np.zeros(size, np.int64), np.zeros(size, np.int64)
+    if not size:
+        return order, ranks
+    # Small codes are sorted several at a time.
+    bits = (int(codes.max()) + 1).bit_length()
+    length, keys = max(1, min(depth, 63 // bits)), codes
+    if length > 1:
+        ended = np.concatenate([codes.astype(np.int64) + 1, np.zeros(length - 1, np.int64)])
+        keys = np.zeros(size, np.int64)
+        for i in range(length):
+            keys = keys << bits | ended[i : i + size]
+    starts = places = np.arange(size)
+    while True:
+        by_key = np.argsort(keys)
+        starts, keys = starts[by_key], keys[by_key]
+        order[places] = starts
+        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        counts = np.diff(np.append(first, len(keys)))
+        ranks[starts] = np.repeat(places[first], counts) + 1
+        equal = np.repeat(counts > 1, counts)
+        starts, places = starts[equal], places[equal]
+        if length >= depth or not len(starts):
+            return order, ranks
         step = min(length, depth - length)
-        order, ranks = ranked(_pairs(ranks, step))
+        following = np.where(starts + step < size, ranks[np.minimum(starts + step, size - 1)], 0)
+        keys = ranks[starts] << 32 | following
         length += step
-    return order, ranks
 
 
 def find(codes: np.ndarray, order: np.ndarray, queries: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
