@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import itertools
+import os
 import re
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from tokenizers import Tokenizer
 
 # The characters with Unicode's White_Space property, at which tokenizers split.
 WHITE_SPACE = (
@@ -22,6 +24,12 @@ ODD_SEPARATORS = re.compile("[\x1c-\x1f]")
 WORDS = re.compile(f"[^{WHITE_SPACE}]+")
 
 
+def load_tokenizer(path: str) -> Tokenizer:
+    """A tokenizer for use inside a task, which has one core: the library's own threads are off."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return Tokenizer.from_file(path)
+
+
 def tokenizer_words(text: str) -> list[str]:
     """The runs between White_Space characters."""
     return WORDS.findall(text) if ODD_SEPARATORS.search(text) else text.split()

@@ -19,9 +19,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from tokenizers import Tokenizer
 
-from shoplens.llm.batches import text_slices, tokenizer_words
+from shoplens.llm.batches import load_tokenizer, text_slices, tokenizer_words
 
 #: Padding that is accepted to avoid a cut at a sentence's end, or inside a sentence.
 SENTENCE_PENALTY, WORD_PENALTY = 2, 24
@@ -37,7 +36,7 @@ class WordEncoder:
     """Encodes texts by their words, for vocabularies that drop white space."""
 
     def __init__(self, path: str) -> None:
-        self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer = load_tokenizer(path)
         if len(self._tokenizer.encode("a  b", add_special_tokens=False)) != 2:
             raise ValueError(f"{path} doesn't drop white space")
         self._known: dict[str, bytes] = {}
@@ -54,7 +53,7 @@ class WordEncoder:
         if len(known) > CACHE_SIZE:
             known.clear()
         new = list({w for w in words if w not in known})
-        for word, encoding in zip(new, self._tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
+        for word, encoding in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
             known[word] = np.array(encoding.ids, "<u4").tobytes()
         return np.frombuffer(b"".join([known[w] for w in words]), "<u4")
 
@@ -72,7 +71,8 @@ def cut_places(ids: np.ndarray, ends_sentence: np.ndarray) -> tuple[np.ndarray,
     """
     places = np.union1d(np.flatnonzero(ends_sentence[ids]) + 1, [len(ids)])
     gaps = np.diff(places, prepend=0)
-    inner = [np.arange(p - g + LONGEST_UNCUT, p, LONGEST_UNCUT) for p, g in zip(places, gaps, strict=True) if g > LONGEST_UNCUT]
+    long = gaps > LONGEST_UNCUT
+    inner = [np.arange(p - g + LONGEST_UNCUT, p, LONGEST_UNCUT) for p, g in zip(places[long], gaps[long], strict=True)]
     every = np.concatenate([places, *inner])
     penalties = np.full(len(every), WORD_PENALTY)
     penalties[: len(places)] = SENTENCE_PENALTY
