@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.adlog import encode_line, line_fields, parsed_columns, reject_reason, utc_day
+from shoplens.functions.adlog import MS_PER_DAY, encode_line, line_fields, parsed_columns, reject_reason, utc_day
 from shoplens.functions.remark import top_ads_json
 from shoplens.operators.ranking import grouped_top, sized_broadcast
 
@@ -80,6 +80,12 @@ def area_city_ad_clicks(clicks: DataFrame) -> DataFrame:
     return clicks.groupBy("day", "area", "city", "ads_id").agg(F.count(F.lit(1)).alias("clicks"))
 
 
+def area_city_clicks_by_hour(clicks: DataFrame) -> DataFrame:
+    """Clicks per day and UTC hour of the event, area, city and ad."""
+    hour = F.floor(F.pmod("ts", F.lit(MS_PER_DAY)) / 3_600_000).cast("int").alias("hour")
+    return clicks.groupBy("day", hour, "area", "city", "ads_id").agg(F.count(F.lit(1)).alias("clicks"))
+
+
 def area_ad_clicks_from_totals(totals: DataFrame) -> DataFrame:
     """Sum (day, area, city, ad) totals over the city."""
     return totals.groupBy("day", "area", "ads_id").agg(F.sum("clicks").alias("clicks"))

@@ -361,3 +361,62 @@ KV_AREA_CITY_CLICKS = f"""SELECT kv_key, kv_field, value FROM (
 
 KV_AREA_TOP3_ADS = f"""SELECT 'area_top3_ads:' || strftime(day, '%Y-%m-%d') AS kv_key, area AS kv_field,
   top3 AS value FROM ({STREAM_AREA_TOP3_ADS})"""
+
+# --- visits ------------------------------------------------------------------
+
+SESSION_FACTS = f"""SELECT session_id, count(DISTINCT user_id) AS users,
+  min(event_ts) AT TIME ZONE 'UTC' AS start_time, max(event_ts) AT TIME ZONE 'UTC' AS end_time,
+  date_diff('second', min(event_ts), max(event_ts)) AS duration_s, count(DISTINCT page_id) AS pages,
+  count(*) AS actions, count(*) FILTER (WHERE {_KIND} = 'click') AS clicks,
+  count(*) FILTER (WHERE {_KIND} = 'order') AS orders, count(*) FILTER (WHERE {_KIND} = 'pay') AS payments
+FROM ({ACTIONS_TYPED}) GROUP BY session_id"""
+
+PAGE_TRANSITIONS = """WITH steps AS (
+  SELECT page_id AS from_page, lead(page_id) OVER (PARTITION BY session_id ORDER BY action_time, page_id) AS to_page
+  FROM (SELECT DISTINCT session_id, action_time, page_id FROM user_visit_action WHERE page_id IS NOT NULL))
+SELECT from_page, to_page, jumps, views, jumps / views AS rate
+FROM (SELECT from_page, to_page, count(*) AS jumps FROM steps GROUP BY 1, 2)
+JOIN (SELECT from_page, count(*) AS views FROM steps GROUP BY 1) USING (from_page)"""
+
+PRODUCT_FUNNEL = f"""WITH clicked AS (
+  SELECT user_id, click_product_id AS product_id, min(action_time) AS t FROM user_visit_action
+  WHERE click_product_id > 0 GROUP BY 1, 2),
+ordered AS (
+  SELECT user_id, product_id, min(action_time) AS t
+  FROM (SELECT user_id, action_time, unnest({_ids('order_product_ids')}) AS product_id FROM user_visit_action) a
+  JOIN clicked c USING (user_id, product_id) WHERE a.action_time >= c.t GROUP BY 1, 2),
+paid AS (
+  SELECT DISTINCT user_id, product_id
+  FROM (SELECT user_id, action_time, unnest({_ids('pay_product_ids')}) AS product_id FROM user_visit_action) a
+  JOIN ordered o USING (user_id, product_id) WHERE a.action_time >= o.t)
+SELECT product_id, count(*) AS clicked_users,
+  count(*) FILTER (WHERE (user_id, product_id) IN (SELECT (user_id, product_id) FROM ordered)) AS ordered_users,
+  count(*) FILTER (WHERE (user_id, product_id) IN (SELECT (user_id, product_id) FROM paid)) AS paid_users
+FROM clicked GROUP BY product_id"""
+
+RELATED_PRODUCTS = """WITH c AS (
+  SELECT DISTINCT session_id, click_product_id AS p FROM user_visit_action WHERE click_product_id > 0)
+SELECT product_id, related_id, sessions, rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY sessions DESC, related_id) AS rank
+  FROM (SELECT a.p AS product_id, b.p AS related_id, count(*) AS sessions
+        FROM c a JOIN c b ON a.session_id = b.session_id AND a.p <> b.p GROUP BY 1, 2)) WHERE rank <= 10"""
+
+AD_ORDER_ATTRIBUTION = f"""WITH o AS (
+  SELECT row_number() OVER () AS n, CAST(user_id AS VARCHAR) AS user_id,
+    epoch_ms(TRY_STRPTIME(action_time, '%Y-%m-%d %H:%M:%S')) AS t
+  FROM user_visit_action WHERE {_KIND} = 'order'),
+credited AS (
+  SELECT n, any_value(o.user_id) AS user_id, first(c.ads_id ORDER BY c.ts DESC, c.ads_id) AS ads_id
+  FROM o LEFT JOIN {_PARSED} c ON c.user_id = o.user_id AND c.ts BETWEEN o.t - 86400000 AND o.t GROUP BY n),
+ads AS (SELECT ads_id, count(*) AS clicks FROM {_PARSED} GROUP BY 1 UNION ALL SELECT NULL, 0)
+SELECT ads.ads_id, clicks, count(n) AS orders, count(DISTINCT user_id) AS buyers
+FROM ads LEFT JOIN credited c ON c.ads_id IS NOT DISTINCT FROM ads.ads_id GROUP BY 1, 2"""
+
+CATALOG_REPORTS = f"""SELECT 'category_top10' AS report, NULL AS grp, CAST(category_id AS VARCHAR) AS item,
+  click_count AS clicks FROM ({CATEGORY_TOP10})
+UNION ALL SELECT 'category_top10_session_top10', CAST(category_id AS VARCHAR), session_id, click_count
+FROM ({CATEGORY_TOP10_SESSIONS})
+UNION ALL SELECT 'area_count_info', area, product_name, clickcount FROM ({AREA_TOP3_PRODUCTS})"""
+
+STREAM_AREA_CITY_CLICKS_BY_HOUR = f"""SELECT day, CAST(((ts % 86400000) + 86400000) % 86400000 // 3600000 AS INTEGER) AS hour,
+  area, city, ads_id, count(*) AS clicks FROM {_ADMITTED} GROUP BY 1, 2, 3, 4, 5"""

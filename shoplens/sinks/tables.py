@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 def replace_managed_table(
     df: DataFrame, name: str, partition_by: list[str] | None = None, fmt: str = "parquet"
 ) -> None:
-    """Drop and rewrite a managed table, optionally partitioned."""
+    """Drop and rewrite a managed table, optionally partitioned.
+
+    Rows of one partition are brought together first, so that it gets few
+    files; large partitions are split over several tasks.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -246,6 +246,11 @@ def area_city_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_table(spark, data_dir).area_city_clicks()
 
 
+def area_city_clicks_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admitted clicks by hour: shows how a day's state would divide."""
+    return ads.area_city_clicks_by_hour(replay_table(spark, data_dir).admitted_clicks())
+
+
 def area_daily_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = replay_table(spark, data_dir).area_city_clicks()
     return totals.groupBy("day", "area").agg(F.sum("clicks").alias("clicks"))

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from shoplens.operators import ads
 from shoplens.plans import ad_reports, area_reports, category_reports, jobs
 from shoplens.plans import expected_sql as sql
+from shoplens.sources import tables as src
 from shoplens.streaming import ads_stream
 from tests.compare import same
 
@@ -33,6 +35,7 @@ BATCH_JOBS = {
     "offline_category_report": (jobs.offline_category_report, sql.OFFLINE_CATEGORY_REPORT),
     "jdbc_task_results": (jobs.jdbc_task_results, sql.JDBC_TASK_RESULTS),
     "load_action_tables": (lambda s, d: jobs.load_action_tables(s, d, preview_rows=0), sql.LOAD_ACTION_TABLES),
+    "catalog_reports": (jobs.load_and_report, sql.CATALOG_REPORTS),
     "clicks_with_city": (area_reports.clicks_with_city, sql.CLICKS_WITH_CITY),
     "area_product_clicks": (area_reports.area_product_clicks, sql.AREA_PRODUCT_CLICKS),
     "area_product_rank": (area_reports.area_product_rank, sql.AREA_PRODUCT_RANK),
@@ -64,6 +67,7 @@ STREAM_VIEWS = {
     "admitted": (lambda st: st.admitted_clicks(), sql.STREAM_ADMITTED_CLICKS),
     "counters": (lambda st: st.user_ad_counters(), sql.STREAM_USER_AD_COUNTERS),
     "totals": (lambda st: st.area_city_clicks(), sql.STREAM_AREA_CITY_CLICKS),
+    "by_hour": (lambda st: ads.area_city_clicks_by_hour(st.admitted_clicks()), sql.STREAM_AREA_CITY_CLICKS_BY_HOUR),
     "top3": (lambda st: st.area_top3_ads(), sql.STREAM_AREA_TOP3_ADS),
     "kv_totals": (lambda st: ads_stream.kv_totals_layout(st.area_city_clicks()), sql.KV_AREA_CITY_CLICKS),
     "kv_top3": (lambda st: ads_stream.kv_top3_layout(st.area_top3_ads()), sql.KV_AREA_TOP3_ADS),
@@ -96,6 +100,15 @@ def test_headline_jobs_medium(spark, medium_dir, medium_db, name):
     assert ok, msg
 
 
+def test_loading_again_replaces_the_tables(spark, small_dir):
+    first = jobs.load_action_tables(spark, small_dir, "loaded_twice", preview_rows=0).collect()
+    assert jobs.load_action_tables(spark, small_dir, "loaded_twice", preview_rows=0).collect() == first
+    written = spark.table("loaded_twice.user_visit_action")
+    assert written.exceptAll(src.actions(spark, small_dir).select(written.columns)).isEmpty()
+    dates = written.select("date").distinct().count()
+    assert len(written.inputFiles()) == dates
+
+
 @pytest.fixture(scope="module")
 def replayed_small(spark, small_dir):
     return ads_stream.replay_table(spark, small_dir)
@@ -130,7 +143,7 @@ def replayed_odd(spark, odd_dir):
     return ads_stream.replay_table(spark, odd_dir)
 
 
-@pytest.mark.parametrize("view", ["blacklist", "admitted", "totals", "top3", "kv_totals"])
+@pytest.mark.parametrize("view", ["blacklist", "admitted", "totals", "by_hour", "top3", "kv_totals"])
 def test_stream_views_odd_rows(replayed_odd, odd_db, view):
     fn, query = STREAM_VIEWS[view]
     ok, msg = same(fn(replayed_odd), odd_db, query)
