@@ -28,10 +28,20 @@ SENTENCE_PENALTY, WORD_PENALTY = 2, 24
 LONGEST_UNCUT = 64
 #: Words whose token ids a worker keeps before it starts anew.
 CACHE_SIZE = 800_000
+#: Marks that are encoded apart from the word before them, so that fewer different words are encoded.
+MARKS = '!"#$%&*+,-./:;?@'
 #: Tokens that a task holds before it writes the sequences that are settled.
 SETTLE_TOKENS = 1 << 20
 
 
+def _stem(word: str) -> str:
+    """``word`` without the marks after its last letter or digit, where its tokens always end; in lower case if ASCII."""
+    stem = word.rstrip(MARKS)
+    if not stem[-1:].isalnum():
+        return word
+    return stem.lower() if stem.isascii() else stem
+
+
 class WordEncoder:
     """Encodes texts by their words, for vocabularies that drop white space."""
 
@@ -39,7 +49,9 @@ class WordEncoder:
         self._tokenizer = load_tokenizer(path)
         if len(self._tokenizer.encode("a  b", add_special_tokens=False)) != 2:
             raise ValueError(f"{path} doesn't drop white space")
+        self._model = self._tokenizer.model
         self._known: dict[str, bytes] = {}
+        self._parts: dict[str, bytes] = {"": b""}
         marks = {i for t, i in self._tokenizer.get_vocab().items() if t.removesuffix("</w>")[-1:] in (".", "!", "?")}
         self.ends_sentence = np.isin(np.arange(self._tokenizer.get_vocab_size()), sorted(marks))
 
@@ -52,9 +64,19 @@ class WordEncoder:
             pass
         if len(known) > CACHE_SIZE:
             known.clear()
-        new = list({w for w in words if w not in known})
-        for word, encoding in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            known[word] = np.array(encoding.ids, "<u4").tobytes()
+            self._parts = {"": b""}
+        parts = self._parts
+        new = {w: _stem(w) for w in words if w not in known}
+        unknown = {p for w, stem in new.items() for p in (stem, w[len(stem) :]) if p not in parts}
+        # Normalizing and splitting leave lower-case ASCII letters as they are, so the model can take these at once.
+        plain = [p for p in unknown if p.isascii() and p.isalpha() and p.islower()]
+        for part in plain:
+            parts[part] = np.array([t.id for t in self._model.tokenize(part)], "<u4").tobytes()
+        unknown = list(unknown.difference(plain))
+        for part, encoding in zip(unknown, self._tokenizer.encode_batch_fast(unknown, add_special_tokens=False), strict=True):
+            parts[part] = np.array(encoding.ids, "<u4").tobytes()
+        for word, stem in new.items():
+            known[word] = parts[stem] + parts[word[len(stem) :]]
         return np.frombuffer(b"".join([known[w] for w in words]), "<u4")
 
 

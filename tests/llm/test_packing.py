@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from shoplens.llm.packing import choose_cuts, pack_documents, packed_documents
+from shoplens.llm.packing import WordEncoder, choose_cuts, pack_documents, packed_documents
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -29,6 +29,15 @@ def test_cuts_cost_least(steps, size):
     assert sum(size - d for d in np.diff([0, *cuts])) + sum(at[c] for c in cuts) == least(places[-1])
 
 
+ENCODER, LIBRARY = WordEncoder(PATH), Tokenizer.from_file(PATH)
+
+
+@settings(max_examples=400, deadline=None)
+@given(st.lists(st.sampled_from([*"aBé1'.s!,-<|>Σ\u0301\u0338²中 \n", "<|endoftext|>", "'ll", "..."]), max_size=12).map("".join))
+def test_words_encode_as_the_whole_text(text):
+    assert ENCODER.encode(text).tolist() == LIBRARY.encode(text, add_special_tokens=False).ids
+
+
 def check(pieces, texts, size):
     """Every id lies in one piece, and pieces fill their sequences without gaps."""
     library = Tokenizer.from_file(PATH)
