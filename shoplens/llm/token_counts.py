@@ -22,9 +22,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from shoplens.llm.batches import SPACED_WORDS, WHITE_SPACE, text_slices
+from shoplens.llm.batches import SPACED_WORDS, WHITE_SPACE, load_tokenizer, text_slices
 
 #: Entries that a worker keeps of each cache before it starts anew.
 CACHE_SIZE = 800_000
@@ -34,7 +33,7 @@ class PrefixCounter:
     """Counts tokens of prefixes for a byte-level BPE file of ``tokenizers``."""
 
     def __init__(self, path: str) -> None:
-        self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer = load_tokenizer(path)
         if self._tokenizer.normalizer is not None or "ByteLevel" not in repr(self._tokenizer.pre_tokenizer):
             raise ValueError(f"{path} isn't a byte-level vocabulary without normalizer")
         self._vocabulary = self._tokenizer.get_vocab(with_added_tokens=False)
