@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import hmac
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -34,8 +35,19 @@ LETTERS = ["aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджз
 TITLES = "Mr Mrs Ms Dr Prof Herr Frau Señor Señora Monsieur Madame".split()
 
 _GIVEN = {name for names in GIVEN_NAMES.values() for name in names}
-_NAME = re.compile(
-    rf"\b(?:(?:{'|'.join(TITLES)})\.? (?:(?P<given>{'|'.join(sorted(_GIVEN))}) )?|(?P<known>{'|'.join(sorted(_GIVEN))}) )(?P<surname>[^\W\d_]+)"
+_LETTER = r"[^\W\d_]"
+_UPPER = "[" + "".join(filter(str.isupper, map(chr, range(1 << 16)))) + "]"
+_BLANK = "[ \xa0]"
+# A capitalised word with inner apostrophes, but without endings such as 's.
+_WORD = rf"{_UPPER}{_LETTER}*(?:['’](?!(?i:s|d|m|t|ll|re|ve)(?!{_LETTER})){_LETTER}+)*"
+_CAPITALISED = re.compile(rf"(?<!{_LETTER}){_WORD}")
+# What a name begins with. Any character but a letter may stand around it.
+_LEAD = re.compile(rf"(?:{'|'.join(sorted({*TITLES, *_GIVEN}))})(?!{_LETTER})")
+# The next word of a name, behind initials and particles, which stay.
+_NEXT = re.compile(
+    rf"(?:(?<=\.){_BLANK}*|{_BLANK}+|[-‐‑])"
+    rf"(?:{_UPPER}(?:\.{_BLANK}*|{_BLANK}+)|(?:van|von|de|del|della|di|da|dos|du)(?:{_BLANK}+(?:der|den|la|los|las))?{_BLANK}+|[dl]['’])*"
+    rf"(?P<word>{_WORD})"
 )
 _OTHERS = re.compile(
     r"""\b(?:token|password|passwd|secret|api[_-]?key)["']?\s*[=:]\s*["']?(?P<secret>[\w+/-]{6,})"""
@@ -55,21 +67,51 @@ def canonical(kind: str, value: str) -> str:
         return re.sub("[^0-9]", "", value)[-10:]
     if kind == "card":
         return re.sub("[^0-9]", "", value)
-    return value if kind in ("secret", "access") else value.lower()
+    return value if kind in ("secret", "access") else value.lower().replace("’", "'")
+
+
+def _names(text: str) -> list[tuple[int, int, str]]:
+    """The words of names: all capitalised ones after a title or known given name, and where else the text has them.
+
+    Elsewhere, a word that the text has more often in lower case is no name.
+    """
+    found, at = set(), 0
+    for lead in _LEAD.finditer(text):
+        start, end = lead.span()
+        if start < at or text[start - 1 : start].isalpha():
+            continue
+        titled = lead[0] in TITLES
+        words = [] if titled else [(start, end)]
+        end += titled and text[end : end + 1] == "."
+        while (m := _NEXT.match(text, end)) and m["word"] not in TITLES and (len(m["word"]) > 1 or titled and not words):
+            words.append(m.span("word"))
+            end = m.end()
+        if titled or len(words) > 1:
+            found.update(words)
+            at = end
+    if found:
+        mentions = {canonical("surname", text[a:b]): [] for a, b in found if b - a > 1}
+        for m in _CAPITALISED.finditer(text):
+            if (value := canonical("surname", m[0])) in mentions:
+                mentions[value].append(m.span())
+        plain = Counter(text.split())
+        found.update(span for value, spans in mentions.items() if len(spans) >= plain[value] for span in spans)
+    return [(a, b, "given" if text[a:b].title() in _GIVEN else "surname") for a, b in found]
 
 
 def entities(text: str) -> list[tuple[int, int, str]]:
     """Start, end and kind of the personal data in a text, in order and without overlaps."""
-    found = []
+    found = _names(text)
     if _MARKS.search(text):
         for m in _OTHERS.finditer(text):
             if m.lastgroup != "ip" or all(int(n) < 256 for n in m["ip"].split(".")):
                 found.append((*m.span(m.lastgroup), m.lastgroup))
-    for m in _NAME.finditer(text):
-        if m["surname"][0].isupper():
-            found += [(*m.span(g), "given" if g != "surname" else g) for g in ("given", "known", "surname") if m[g]]
-    found.sort()
-    return [e for i, e in enumerate(found) if not i or e[0] >= found[i - 1][1]]
+    apart, at = [], 0
+    for e in sorted(found, key=lambda e: (e[0], -e[1])):
+        if e[0] >= at:
+            apart.append(e)
+            at = e[1]
+    return apart
 
 
 def _luhn(digits: str) -> int:
@@ -132,6 +174,8 @@ def dressed(kind: str, value: str, stand_in: str) -> str:
         return "".join(out)
     if kind in ("secret", "access", "ip"):
         return stand_in
+    if "’" in value:
+        stand_in = stand_in.replace("'", "’")
     return stand_in.upper() if value.isupper() and len(value) > 1 else stand_in.title() if kind != "email" and value[:1].isupper() else stand_in
 
 
@@ -177,8 +221,8 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
 
     ``docs`` has doc_id and text; all columns are kept, and n_replaced is
     added. Handles e-mail and IP addresses, phone and card numbers, passwords
-    and keys, and names after a title or with a known given name. Null and
-    empty texts stay as they are. Entities are read in a first pass and written to
+    and keys, and names after a title or with a known given name, also where
+    the same text has parts of them alone. Null and empty texts stay as they are. Entities are read in a first pass and written to
     the shared checkpoint folder; the documents aren't shuffled unless many
     stand-ins had to be drawn again.
     """
