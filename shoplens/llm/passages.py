@@ -9,10 +9,13 @@ equal anchors, so documents need to meet only where their anchors do:
 2. A block finds contexts that an earlier document has in full, and anchors with
    several different contexts, which may agree in part.
 3. Only the latter contexts are sent as they are, and a matcher compares the
-   windows in them.
-4. The spans found go back to the documents.
+   windows in them. Those of one anchor meet in one group. If they are very many,
+   they are dealt out over all groups instead.
+4. A window of such a crowd that is new in its group meets its equals from other
+   groups by its hash. At most one document per group is left to compare there.
+5. The spans found go back to the documents.
 
-Documents are grouped by id for steps 3 and 4; a group is as large as a shuffle
+Documents are grouped by id for steps 3 and 5; a group is as large as a shuffle
 partition. Bundles of numpy columns travel as binary values, a row per task and
 destination, so a hot passage adds bytes to a row and not rows to a task.
 """
@@ -33,6 +36,11 @@ _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
+#: Different contexts of one anchor that may be compared in one group.
+CROWD = 20_000
+# What a document is told about a context: an earlier one has it in full, or it is to be compared, alone or in a crowd.
+_FULL, _PARTIAL, _CROWDED = range(3)
+
 
 @dataclass(frozen=True)
 class Windows:
@@ -137,18 +145,20 @@ def _first_of_runs(*columns: np.ndarray) -> np.ndarray:
     return new
 
 
-def compare_contexts(doc: np.ndarray, anchor: np.ndarray, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Marks contexts that a smaller document has too, and those to compare in part."""
+def compare_contexts(doc: np.ndarray, anchor: np.ndarray, context: np.ndarray, crowd: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of contexts that a smaller document has too or that are to be compared in part, and which of these it is.
+
+    More than ``crowd`` different contexts of an anchor are crowded.
+    """
     order = np.lexsort((doc, context, anchor))
     d, a, c = doc[order], anchor[order], context[order]
     new_context, new_anchor = _first_of_runs(a, c), _first_of_runs(a)
     leader = np.maximum.accumulate(np.where(new_context, np.arange(len(d)), 0))
     group = np.cumsum(new_anchor) - 1
-    several = np.bincount(group, new_context)[group] > 1 if len(d) else np.zeros(0, bool)
-    repeated, partial = np.zeros(len(d), bool), np.zeros(len(d), bool)
-    repeated[order] = d > d[leader]
-    partial[order] = several & new_context
-    return repeated, partial
+    different = np.bincount(group, new_context)[group] if len(d) else np.zeros(0)
+    repeated = d > d[leader]
+    kept = repeated | (different > 1) & new_context
+    return order[kept], np.where(repeated, _FULL, np.where(different > crowd, _CROWDED, _PARTIAL))[kept]
 
 
 def equal_windows(doc: np.ndarray, codes: np.ndarray, sizes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -168,6 +178,14 @@ def equal_windows(doc: np.ndarray, codes: np.ndarray, sizes: np.ndarray, window:
     return which[repeats], place[repeats]
 
 
+def new_windows(codes: np.ndarray, sizes: np.ndarray, window: int, which: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, place and hash of all windows but those at ``which`` and ``place``."""
+    width = codes.shape[1]
+    starts = np.flatnonzero(np.arange(width) <= sizes[:, None] - window)
+    starts = np.setdiff1d(starts, which * width + place)
+    return starts // width, starts % width, RollingHash(codes.ravel()).of(starts, starts + window)
+
+
 def united(spans: np.ndarray) -> list[tuple[int, int]]:
     """The union of half-open ranges (rows of start and end) as disjoint ranges in order."""
     if not len(spans):
@@ -192,6 +210,7 @@ def apply_to_repeats(
     # An odd number of groups, so that ids with a common step don't meet in a few.
     parts = int(1.5 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))) | 1
     width = 2 * windows.size - windows.gram
+    crowd = CROWD
 
     def read(batch: pa.RecordBatch) -> tuple[np.ndarray, list[str], list[np.ndarray], Anchors]:
         texts = [t or "" for t in batch.column("text").to_pylist()]
@@ -209,48 +228,65 @@ def apply_to_repeats(
     def decide(table: pa.Table) -> pa.Table:
         doc, anchor = unbundled(table, "doc", "<i8"), unbundled(table, "anchor", "<u4")
         context = unbundled(table, "high", "<u4").astype(np.int64) << 16 | unbundled(table, "low", "<u2")
-        repeated, partial = compare_contexts(doc, anchor, context)
-        kept = repeated | partial
-        return pa.Table.from_batches([bundles(doc[kept] % parts, {"doc": doc[kept], "context": context[kept] << 1 | partial[kept]})])
+        kept, state = compare_contexts(doc, anchor, context, crowd)
+        return pa.Table.from_batches([bundles(doc[kept] % parts, {"doc": doc[kept], "context": context[kept] << 2 | state})])
 
-    def marked(ids: np.ndarray, found: Anchors, doc: np.ndarray, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which anchors' contexts repeat in full, and which are to be compared."""
+    def marked(ids: np.ndarray, found: Anchors, doc: np.ndarray, context: np.ndarray, *states: int) -> list[np.ndarray]:
+        """For each state, which anchors' contexts are in it."""
         order = np.lexsort((context, doc))
         doc, context = doc[order], context[order]
-        own = (found.context >> _U(16)).astype(np.int64) << 1
+        own = (found.context >> _U(16)).astype(np.int64) << 2
         low, high = np.searchsorted(doc, ids), np.searchsorted(doc, ids, "right")
         bounds = np.searchsorted(found.owner, np.arange(len(ids) + 1))
-        full, partial = np.zeros(len(own), bool), np.zeros(len(own), bool)
+        marks = [np.zeros(len(own), bool) for _ in states]
         for i in np.flatnonzero(high > low):
             mine = slice(bounds[i], bounds[i + 1])
-            full[mine] = np.isin(own[mine], context[low[i] : high[i]])
-            partial[mine] = np.isin(own[mine] | 1, context[low[i] : high[i]])
-        return full, partial & ~full
+            for mark, state in zip(marks, states, strict=True):
+                mark[mine] = np.isin(own[mine] | state, context[low[i] : high[i]])
+        return marks
 
     def contexts(texts: pa.Table, told: pa.Table) -> pa.Table:
         doc, context, out = unbundled(told, "doc", "<i8"), unbundled(told, "context", "<i8"), []
         for batch in text_slices(texts.combine_chunks().to_batches()):
             ids, _, codes, found = read(batch)
-            _, partial = marked(ids, found, doc, context)
-            rows = np.flatnonzero(partial)
+            partial, crowded = marked(ids, found, doc, context, _PARTIAL, _CROWDED)
+            rows = np.flatnonzero(partial | crowded)
+            group = found.anchor[rows] + np.where(crowded[rows], found.context[rows] >> _U(16), _U(0))
             first = np.cumsum([0] + [len(c) for c in codes[:-1]])
             every = np.concatenate([*codes, np.zeros(width, windows.kind)])
             laid = every[(first[found.owner[rows]] + found.start[rows])[:, None] + np.arange(width)]
-            out.append(bundles((found.anchor[rows] % _U(parts)).astype(np.int64), {
+            out.append(bundles((group % _U(parts)).astype(np.int64), {
                 "doc": ids[found.owner[rows]], "start": found.start[rows].astype("<u4"),
-                "size": (found.end - found.start)[rows].astype("<u1"), "codes": laid,
+                "size": (found.end - found.start)[rows].astype("<u1"), "crowded": crowded[rows], "codes": laid,
             }))
-        return pa.Table.from_batches(out, out[0].schema) if out else bundles(doc[:0], dict.fromkeys(("doc", "start", "size", "codes"), doc[:0])).schema.empty_table()
+        return pa.Table.from_batches(out, out[0].schema) if out else bundles(doc[:0], dict.fromkeys(("doc", "start", "size", "crowded", "codes"), doc[:0])).schema.empty_table()
 
     def match(table: pa.Table) -> pa.Table:
         doc, start = unbundled(table, "doc", "<i8"), unbundled(table, "start", "<u4").astype(np.int64)
-        which, place = matcher(doc, unbundled(table, "codes", windows.kind).reshape(-1, width), unbundled(table, "size", "<u1").astype(np.int64), windows.size)
+        codes, sizes = unbundled(table, "codes", windows.kind).reshape(-1, width), unbundled(table, "size", "<u1").astype(np.int64)
+        which, place = matcher(doc, codes, sizes, windows.size)
+        crowded = unbundled(table, "crowded", "?")
+        rows = np.flatnonzero(crowded)
+        told = crowded[which]
+        row, at, window = new_windows(codes[rows], sizes[rows], windows.size, np.searchsorted(rows, which[told]), place[told])
+        row = rows[row]
         # Neighbouring windows make one span.
         new = np.flatnonzero(np.concatenate([[True], (which[1:] != which[:-1]) | (place[1:] != place[:-1] + 1)])) if len(which) else which
         last = np.append(new[1:], len(which)) - 1 if len(which) else which
         owner = which[new]
-        return pa.Table.from_batches([bundles(doc[owner] % parts, {
-            "doc": doc[owner], "start": start[owner] + place[new], "end": start[owner] + place[last] + windows.size})])
+        spans = bundles(doc[owner] % parts, {
+            "doc": doc[owner], "start": start[owner] + place[new], "size": place[last] - place[new] + windows.size, "window": np.zeros(len(new), _U)})
+        return pa.Table.from_batches([spans, bundles((window % _U(parts)).astype(np.int64), {
+            "doc": doc[row], "start": start[row] + at, "size": np.full(len(row), windows.size), "window": window})])
+
+    def meet(table: pa.Table) -> pa.Table:
+        """Spans as they are (their window is 0), and windows of crowds that a smaller document has too."""
+        doc, start, size = (unbundled(table, n, "<i8") for n in ("doc", "start", "size"))
+        window = unbundled(table, "window", "<u8")
+        order = np.lexsort((doc, window))
+        leader = np.maximum.accumulate(np.where(_first_of_runs(window[order]), np.arange(len(order)), 0))
+        kept = order[(window[order] == 0) | (doc[order] > doc[order][leader])]
+        return pa.Table.from_batches([bundles(doc[kept] % parts, {"doc": doc[kept], "start": start[kept], "end": (start + size)[kept]})])
 
     def conclude(texts: pa.Table, told: pa.Table) -> pa.Table:
         doc, context = unbundled(told, "doc", "<i8"), unbundled(told, "context", "<i8")
@@ -259,7 +295,7 @@ def apply_to_repeats(
         out = []
         for batch in text_slices(texts.combine_chunks().to_batches()):
             ids, own_texts, _, found = read(batch)
-            full, _ = marked(ids, found, doc, context)
+            full, = marked(ids, found, doc, context, _FULL)
             whole = np.stack([found.start, found.end], 1)[full]
             bounds = np.searchsorted(found.owner[full], np.arange(len(ids) + 1))
             low, high = np.searchsorted(spans[:, 0], ids), np.searchsorted(spans[:, 0], ids, "right")
@@ -271,8 +307,9 @@ def apply_to_repeats(
     texts = docs.select(F.pmod(F.col("doc_id").cast("long"), F.lit(parts)).alias("key"), "doc_id", "text")
     sent = docs.select("doc_id", "text").mapInArrow(send, _schema("doc", "anchor", "high", "low"))
     told = sent.groupBy("key").applyInArrow(decide, _schema("doc", "context"))
-    compared = texts.groupBy("key").cogroup(told.groupBy("key")).applyInArrow(contexts, _schema("doc", "start", "size", "codes"))
-    spans = compared.groupBy("key").applyInArrow(match, _schema("doc", "start", "end"))
+    compared = texts.groupBy("key").cogroup(told.groupBy("key")).applyInArrow(contexts, _schema("doc", "start", "size", "crowded", "codes"))
+    matched = compared.groupBy("key").applyInArrow(match, _schema("doc", "start", "size", "window"))
+    spans = matched.groupBy("key").applyInArrow(meet, _schema("doc", "start", "end"))
     nothing = F.lit(None).cast("binary")
     every = told.select("key", "doc", "context", *(nothing.alias(n) for n in ("owner", "start", "end"))).union(
         spans.select("key", nothing.alias("doc"), nothing.alias("context"), F.col("doc").alias("owner"), "start", "end"))
