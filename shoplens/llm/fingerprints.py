@@ -9,6 +9,10 @@ signatures of the subsets that it touches and leaves the others.
 Long documents have words in every subset that isn't small, short ones only in
 large subsets, so the subsets come in several sizes. Likeness is the share of
 equal signatures at the size where it is highest.
+
+Texts with few lexicon words are told apart by all their words. An edit can take
+a text across that limit, so every fingerprint also has signatures of all words,
+and these are compared if either text has too few of the lexicon.
 """
 
 from __future__ import annotations
@@ -24,7 +28,7 @@ CLASSES = 1 << 18
 RARE, COMMON = 0.003, 0.1
 #: Sizes of subsets, each a quarter of the one before, and subsets of each size.
 SIZES, SUBSETS = 4, 16
-#: Documents with fewer lexicon words are fingerprinted by all their words.
+#: Documents with fewer lexicon words have no signatures of these.
 FEWEST = 8
 #: Neighbouring ids that share a group when each document is paired with the next.
 GROUP_BITS = 11
@@ -52,16 +56,17 @@ def lexicon(docs: DataFrame) -> bytes:
 
 
 def with_signatures(frame: DataFrame, text: str, name: str, flags: bytes) -> DataFrame:
-    """``frame`` with a column of ``SIZES`` arrays of signatures; 0 stands for a subset without words of the text.
+    """``frame`` with a column of arrays of signatures; 0 stands for a subset without words of the text.
 
+    The first ``SIZES`` arrays are of lexicon words, as many more of all words.
     Each step is a column of its own, so that Spark works it out once per row.
     """
     known = F.lit(flags)
     lexical = F.filter(
         "_terms", lambda h: known.substr(F.pmod(h, F.lit(CLASSES)).cast("int") + 1, F.lit(1)) == F.lit(b"\x01"))
     # Bits of a word's hash say which subset of the largest size it is in, and whether it is in smaller ones.
-    def of_size(size: int) -> Column:
-        return F.filter("_kept", lambda h: F.shiftright(h, 24).bitwiseAND(F.lit((1 << 2 * size) - 1)) == 0)
+    def of_size(words: str, size: int) -> Column:
+        return F.filter(words, lambda h: F.shiftright(h, 24).bitwiseAND(F.lit((1 << 2 * size) - 1)) == 0)
 
     numbers = F.sequence(F.lit(0), F.lit(SUBSETS - 1))
     empty = 42  # what the hash of an empty array is
@@ -70,9 +75,9 @@ def with_signatures(frame: DataFrame, text: str, name: str, flags: bytes) -> Dat
     short = F.transform(hashes, lambda own: F.transform(
         own, lambda h: F.when(h == empty, 0).otherwise(h.bitwiseAND(F.lit(0xFFFF)) + 1).cast("int")))
     steps = {
-        "_terms": terms(F.col(text)), "_lexical": lexical,
-        "_kept": F.array_sort(F.when(F.size("_lexical") >= FEWEST, F.col("_lexical")).otherwise(F.col("_terms"))),
-        "_sizes": F.array(*map(of_size, range(SIZES))), name: short,
+        "_terms": F.array_sort(terms(F.col(text))), "_lexical": lexical,
+        "_kept": F.when(F.size("_lexical") >= FEWEST, F.col("_lexical")).otherwise(F.array().cast("array<long>")),
+        "_sizes": F.array(*(of_size(words, size) for words in ("_kept", "_terms") for size in range(SIZES))), name: short,
     }
     for step, value in steps.items():
         frame = frame.withColumn(step, value)
@@ -96,6 +101,13 @@ def likeness(left: Column, right: Column) -> Column:
     return F.when(left == right, F.lit(1.0)).otherwise(F.least(best, F.lit(1.0))).cast("double")
 
 
+def text_likeness(left: Column, right: Column) -> Column:
+    """Likeness by lexicon words if both texts have enough of them, else by all words."""
+    both = (F.array_max(left[0]) > 0) & (F.array_max(right[0]) > 0)
+    first = F.when(both, 1).otherwise(SIZES + 1)
+    return likeness(F.slice(left, first, SIZES), F.slice(right, first, SIZES))
+
+
 def previous_keys(keys: DataFrame, low: int, high: int) -> DataFrame:
     """(key, previous): for each of the distinct integers ``key`` the next smaller one, null for the smallest.
 
@@ -156,6 +168,6 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     found = with_signatures(found, "edited", "changed", flags)
     return found.select(
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), spelled(F.col("own")).alias("fingerprint"),
-        spelled(F.col("changed")).alias("edited_fingerprint"), likeness(F.col("own"), F.col("changed")).alias("near_edited"),
-        likeness(F.col("own"), F.col("after")).alias("near_next"),
+        spelled(F.col("changed")).alias("edited_fingerprint"), text_likeness(F.col("own"), F.col("changed")).alias("near_edited"),
+        text_likeness(F.col("own"), F.col("after")).alias("near_next"),
     )

@@ -49,3 +49,16 @@ def test_likeness_counts_equal_subsets(spark):
         *(F.lit([[1, 2, 3, 4, 5], [0, 0, 0, 0, 0]]).alias("a"), F.lit([[1, 2, 3, 9, 8], [0, 0, 0, 0, 0]]).alias("b"))
     ).select(f.likeness(F.col("a"), F.col("b")), f.likeness(F.col("a"), F.col("a"))).first()
     assert tuple(row) == (0.6, 1.0)
+
+
+def test_an_edit_across_the_limit_of_lexicon_words_keeps_likeness(spark):
+    words = [f"w{n}" for n in range(100)]
+    flags = bytearray(f.CLASSES)
+    lexical = spark.createDataFrame([(" ".join(words[: f.FEWEST]),)], "text string").select(f.terms(F.col("text"))).first()[0]
+    for h in lexical:
+        flags[h % f.CLASSES] = 1
+    texts = spark.createDataFrame([(" ".join(words), " ".join(words[1:]))], "a string, b string")
+    both = f.with_signatures(f.with_signatures(texts, "a", "left", bytes(flags)), "b", "right", bytes(flags))
+    found = both.select("left", "right", f.text_likeness(F.col("left"), F.col("right")).alias("near")).first()
+    assert any(found["left"][0]) and not any(found["right"][0])
+    assert found["near"] > 0.9
