@@ -5,18 +5,18 @@ count stripes within their texts, and stripes of the same prefix are added up
 word by word. One structure then gives a phrase's extensions, the count of every
 part of a phrase, and how often its most frequent extension occurs.
 
-Every part of a frequent phrase is frequent. So texts are read three times: for
-single words, which follow the empty prefix, for pairs of frequent words, and
-for longer phrases made of frequent pairs. What is frequent reaches the tasks as
-a bit map of fixed size; a place that two keys share costs some counting, but
-changes no result.
+Every part of a frequent phrase is frequent. So phrases are counted by length,
+and only those whose parts of a word less are frequent. After pairs, texts are
+cut down to the runs where longer phrases can be. What is frequent reaches the
+tasks as a bit map of fixed size; a place that two phrases share costs some
+counting, but changes no result.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -101,87 +101,125 @@ def bit_map(places: DataFrame) -> np.ndarray:
     return out
 
 
-def place(*words: Column | np.ndarray) -> Column | np.ndarray:
-    """Where a word or a pair of words stands in a bit map. Codes are hashes, so their own bits will do."""
-    if isinstance(words[0], np.ndarray):
-        mixed = words[0] if len(words) == 1 else (words[0] >> 24) ^ words[1]
-        return (mixed >> 1) & (PLACES - 1)
-    mixed = words[0] if len(words) == 1 else F.shiftright(words[0], 24).bitwiseXOR(words[1])
-    return F.shiftright(mixed, 1).bitwiseAND(F.lit(PLACES - 1))
+def place(words: list) -> Column | np.ndarray:
+    """Where a phrase of up to four words stands in a bit map. Codes are hashes, so their own bits will do."""
+    if isinstance(words[0], Column):
+        mixed = reduce(lambda found, word: F.shiftright(found, 12).bitwiseXOR(word), words)
+        return F.shiftright(mixed, 1).bitwiseAND(F.lit(PLACES - 1))
+    return (reduce(lambda found, word: found >> 12 ^ word, words) >> 1) & (PLACES - 1)
 
 
-def is_set(bits: np.ndarray, places: np.ndarray) -> np.ndarray:
-    return (bits[places >> 3] >> (places & 7).astype(np.uint8) & 1).astype(bool)
+def frequent_phrases(codes: np.ndarray, size: int, bits: np.ndarray) -> np.ndarray:
+    """For each place in ``codes`` whether a phrase of ``size`` words that may be frequent begins there."""
+    if len(codes) < size:
+        return np.zeros(0, bool)
+    words = [codes[n : len(codes) - size + 1 + n] for n in range(size)]
+    at = place(words)
+    whole = np.logical_and.reduce([w != 0 for w in words])
+    return (bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool) & whole
 
 
-def lists(values: np.ndarray, ends: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(values))
+def gathered(rows: Iterable[np.ndarray], enough: int = 3_000_000) -> Iterator[np.ndarray]:
+    """Rows of codes put together, with a 0 between them."""
+    held, size = [], 0
+    for codes in rows:
+        held += [codes, np.zeros(1, np.int64)]
+        size += len(codes) + 1
+        if size >= enough:
+            yield np.concatenate(held)
+            held, size = [], 0
+    if held:
+        yield np.concatenate(held)
 
 
-def stripes(prefix: np.ndarray, part: np.ndarray, following: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    """Add up equal entries and gather those of a prefix and part. ``prefix`` has a column for each word, 0 after its last."""
-    order = np.lexsort((following, part, *prefix.T[::-1]))
-    prefix, part, following, counts = prefix[order], part[order], following[order], counts[order]
-    new = np.ones(len(order), bool)
-    new[1:] = (prefix[1:] != prefix[:-1]).any(1) | (part[1:] != part[:-1])
-    entry = new.copy()
-    entry[1:] |= following[1:] != following[:-1]
-    entries, groups = np.flatnonzero(entry), np.flatnonzero(new)
-    ends = np.searchsorted(entries, np.append(groups[1:], len(order)))
-    heads = prefix[groups]
-    real = heads != 0
-    return pa.record_batch([
-        lists(heads[real], np.cumsum(real.sum(1))), pa.array(part[groups], pa.int32()),
-        lists(following[entries], ends), lists(np.add.reduceat(counts, entries) if len(entries) else counts, ends),
-    ], schema=STRIPE_SCHEMA)
+def text_codes(seed: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[np.ndarray]]:
+    return lambda batches: gathered(word_codes(words_of(texts), lang, seed) for lang, texts in texts_by_language(batches))
 
 
-def text_stripes(docs: DataFrame, seed: int, common: np.ndarray, keep: Callable[[np.ndarray], Iterator[np.ndarray]]) -> DataFrame:
-    """Stripes of the phrases that ``keep`` finds in a row of codes: it yields a matrix of codes for each length."""
+def stored_codes(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    return gathered(codes.values.to_numpy() for batch in batches for codes in batch.column("codes"))
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, texts in texts_by_language(batches):
-            for found in keep(word_codes(words_of(texts), lang, seed)):
-                following = found[:, -1]
-                part = np.where(np.isin(found[:, 0], common), following >> 58 & 63, 0)
-                if len(found):
-                    yield stripes(found[:, :-1], part, following, np.ones(len(found), np.int64))
 
-    return docs.mapInArrow(count, STRIPES)
+def frequent_runs(docs: DataFrame, seed: int, bits: np.ndarray) -> DataFrame:
+    """(codes): what is left of the texts when only runs of frequent pairs stay, with a 0 between runs."""
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for codes in text_codes(seed)(batches):
+            good = np.append(frequent_phrases(codes, 2, bits), False)
+            inside = good.copy()
+            inside[1:] |= good[:-1]
+            # The last word of a run isn't followed by a frequent pair; a 0 goes behind it.
+            ends = np.flatnonzero(inside & ~good)
+            kept = np.insert(codes, ends + 1, 0)[np.insert(inside, ends + 1, True)]
+            # Rows of some thousand words, cut between runs.
+            zeros = np.flatnonzero(kept == 0) + 1
+            rows = np.unique(zeros[np.searchsorted(zeros, np.arange(4096, len(kept), 4096))]) if len(kept) else zeros
+            rows = np.unique(np.append(rows, len(kept)))
+            if len(kept):
+                yield pa.record_batch([lists(kept, rows)], ["codes"])
+
+    return docs.mapInArrow(cut, "codes array<long>")
 
 
-def add_up(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """One stripe for each prefix and part."""
-    prefix, following = batch.column("prefix"), batch.column("next")
-    sizes = pc.list_value_length(prefix).to_numpy()
-    heads = np.zeros((len(sizes), LONGEST - 1), np.int64)
-    heads[np.arange(LONGEST - 1) < sizes[:, None]] = prefix.flatten().to_numpy()
-    times = pc.list_value_length(following).to_numpy()
-    return stripes(
-        heads.repeat(times, 0), batch.column("part").to_numpy().repeat(times),
-        following.flatten().to_numpy(), batch.column("counts").flatten().to_numpy())
+def lists(values: np.ndarray, ends: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(values))
+
+
+def stripes(found: np.ndarray, counts: np.ndarray | None, common: np.ndarray) -> pa.RecordBatch:
+    """The stripes of phrases, one in each row of ``found``, that occur ``counts`` times (None: once)."""
+    order = np.lexsort(found.T[::-1])
+    found = found[order]
+    new = np.ones(len(found), bool)
+    new[1:] = (found[1:] != found[:-1]).any(1)
+    entries = np.flatnonzero(new)
+    counts = np.diff(np.append(entries, len(found))) if counts is None else np.add.reduceat(counts[order], entries)
+    found = found[entries]
+    part = np.where(np.isin(found[:, 0], common), found[:, -1] >> 58 & 63, 0)
+    head = np.ones(len(found), bool)
+    head[1:] = (found[1:, :-1] != found[:-1, :-1]).any(1) | (part[1:] != part[:-1])
+    groups, width = np.flatnonzero(head), found.shape[1] - 1
+    ends = np.append(groups[1:], len(found))
+    return pa.record_batch([
+        lists(found[groups, :-1].ravel(), np.arange(1, len(groups) + 1) * width), pa.array(part[groups], pa.int32()),
+        lists(np.ascontiguousarray(found[:, -1]), ends), lists(counts, ends),
+    ], schema=STRIPE_SCHEMA)
 
 
-def merged(found: DataFrame, least: int) -> DataFrame:
-    """Stripes added up over all tasks, with the entries of at least ``least``.
+def count_phrases(
+    source: DataFrame, read: Callable[[Iterable[pa.RecordBatch]], Iterator[np.ndarray]], size: int,
+    bits: np.ndarray, common: np.ndarray, least: int,
+) -> DataFrame:
+    """(phrase, n) for phrases of ``size`` words that occur ``least`` times.
 
-    Stripes of a prefix arrive one after the other, so only the last one of a
-    batch is held back. Its size is that of the words that follow the prefix.
+    ``bits`` has the frequent phrases of a word less; both such parts of a
+    phrase must be among them. Tasks make stripes, which then meet by prefix.
+    They arrive one after the other, so only the last one of a batch is held
+    back. Its size is that of the words that follow the prefix.
     """
 
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for codes in read(batches):
+            good = frequent_phrases(codes, size - 1, bits)
+            at = np.flatnonzero(good[:-1] & good[1:])
+            if len(at):
+                yield stripes(codes[at[:, None] + np.arange(size)], None, common)
+
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = pa.RecordBatch.from_pylist([], STRIPE_SCHEMA)
         for batch in batches:
-            both = pa.Table.from_batches([held, batch.cast(STRIPE_SCHEMA)]).combine_chunks().to_batches()
-            if both:
-                whole = add_up(both[0])
+            both = pa.Table.from_batches([held, batch.cast(STRIPE_SCHEMA)]).combine_chunks()
+            if len(both):
+                prefix, _, following, counts = (c.combine_chunks() for c in both.columns)
+                heads = prefix.flatten().to_numpy().reshape(-1, size - 1).repeat(pc.list_value_length(following).to_numpy(), 0)
+                whole = stripes(np.column_stack([heads, following.flatten().to_numpy()]), counts.flatten().to_numpy(), common)
                 held = whole.slice(len(whole) - 1)
                 yield whole.slice(0, len(whole) - 1)
         yield held
 
-    whole = found.repartition("prefix", "part").sortWithinPartitions("prefix", "part").mapInArrow(add, STRIPES)
-    entries = whole.select("prefix", F.explode(F.arrays_zip("next", "counts")).alias("entry")).filter(F.col("entry.counts") >= least)
-    return entries.select(F.concat("prefix", F.array("entry.next")).alias("phrase"), F.col("entry.counts").alias("n"))
+    found = source.mapInArrow(count, STRIPES).repartition("prefix", "part").sortWithinPartitions("prefix", "part")
+    entries = found.mapInArrow(add, STRIPES).select("prefix", F.explode(F.arrays_zip("next", "counts")).alias("entry"))
+    return entries.filter(F.col("entry.counts") >= least).select(
+        F.concat("prefix", F.array("entry.next")).alias("phrase"), F.col("entry.counts").alias("n"))
 
 
 def phrase_counts(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
@@ -206,27 +244,15 @@ def phrase_counts(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     total = words.agg(F.sum("n")).first()[0] or 0
     # Fewer than COMMON words can be that common.
     common = np.array([r["code"] for r in words.filter(F.col("n") * COMMON > total).select("code").collect()], np.int64)
-    known = bit_map(frequent.select(place(F.col("code")).alias("place")))
-
-    def pairs(codes: np.ndarray) -> Iterator[np.ndarray]:
-        good = is_set(known, place(codes)) & (codes != 0)
-        at = np.flatnonzero(good[:-1] & good[1:])
-        yield np.stack([codes[at], codes[at + 1]], 1)
-
-    two = stored(merged(text_stripes(docs, seed, common, pairs), least), "pairs")
-    linked = bit_map(two.select(place(F.get("phrase", F.lit(0)), F.get("phrase", F.lit(1))).alias("place")))
-
-    def longer(codes: np.ndarray) -> Iterator[np.ndarray]:
-        good = (codes[:-1] != 0) & (codes[1:] != 0)
-        good &= is_set(linked, place(codes[:-1], codes[1:]))
-        at = np.flatnonzero(good)
-        for size in range(3, LONGEST + 1):
-            at = at[at < len(good) - size + 2]
-            at = at[good[at + size - 2]]
-            yield codes[at[:, None] + np.arange(size)]
-
-    more = stored(merged(text_stripes(docs, seed, common, longer), least), "phrases")
-    return words, frequent.select(F.array("code").alias("phrase"), "n").union(two).union(more)
+    source, read = docs, text_codes(seed)
+    counts = last = frequent.select(F.array("code").alias("phrase"), "n")
+    for size in range(2, LONGEST + 1):
+        bits = bit_map(last.select(place([F.get("phrase", F.lit(n)) for n in range(size - 1)]).alias("place")))
+        if size == 3:
+            source, read = stored(frequent_runs(docs, seed, bits), "runs"), stored_codes
+        last = stored(count_phrases(source, read, size, bits, common, least), "phrases")
+        counts = counts.union(last)
+    return words, counts
 
 
 def collocations(docs: DataFrame, least: int = 100, percent: int = 100, top: int = 2000) -> DataFrame:

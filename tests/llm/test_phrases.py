@@ -72,10 +72,11 @@ def test_random_words_and_common_prefixes(spark, monkeypatch):
         assert {tuple(r) for r in p.collocations(docs, 5).collect()} == plainly(texts, 5)
 
 
-def test_stripes_add_up_across_batches():
-    one = p.stripes(np.array([[3, 0], [3, 0], [5, 7]]), np.zeros(3, int), np.array([9, 9, 1]), np.ones(3, int))
-    assert one.to_pylist() == [
-        {"prefix": [3], "part": 0, "next": [9], "counts": [2]}, {"prefix": [5, 7], "part": 0, "next": [1], "counts": [1]}]
+def test_stripes_gather_what_follows_a_prefix():
+    found = np.array([[5, 7, 1], [3, 3, 9], [3, 3, 9], [3, 3, 2]])
+    assert p.stripes(found, None, np.array([5])).to_pylist() == [
+        {"prefix": [3, 3], "part": 0, "next": [2, 9], "counts": [1, 2]}, {"prefix": [5, 7], "part": 0, "next": [1], "counts": [1]}]
+    assert p.stripes(found, np.array([4, 1, 2, 3]), np.array([5])).to_pylist()[0]["counts"] == [3, 3]
 
 
 def test_a_shared_code_of_frequent_words_changes_all_codes(spark, monkeypatch):
