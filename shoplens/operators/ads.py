@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.adlog import MS_PER_DAY, encode_line, line_fields, parsed_columns, reject_reason, utc_day
 from shoplens.functions.remark import top_ads_json
+from shoplens.operators.joins import null_safe_join
 from shoplens.operators.ranking import grouped_top, sized_broadcast
 
 CLICK_COLUMNS = ["ts", "day", "area", "city", "user_id", "ads_id"]
@@ -115,6 +116,18 @@ def top_ads_as_json(ranked: DataFrame) -> DataFrame:
     return grouped.select("day", "area", top_ads_json(F.col("ranked")).alias("top3"))
 
 
+def updated_top_ads(old: DataFrame, changed: DataFrame, k: int = 3) -> DataFrame:
+    """The new top ads of every (day, area) of ``changed``.
+
+    ``old`` holds the top ads before and ``changed`` the new totals of all ads
+    that got clicks, both as (day, area, ads_id, clicks). Totals only grow, so
+    no other ad can have entered the list.
+    """
+    stay = null_safe_join(old, changed.select("day", "area").distinct(), ["day", "area"], "left_semi")
+    stay = null_safe_join(stay, changed, ["day", "area", "ads_id"], "left_anti")
+    return top_ads(stay.unionByName(changed), k)
+
+
 def approx_ad_reach(clicks: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact clicks and estimated distinct users per (day, ad).
 

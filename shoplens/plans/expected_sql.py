@@ -362,6 +362,11 @@ KV_AREA_CITY_CLICKS = f"""SELECT kv_key, kv_field, value FROM (
 KV_AREA_TOP3_ADS = f"""SELECT 'area_top3_ads:' || strftime(day, '%Y-%m-%d') AS kv_key, area AS kv_field,
   top3 AS value FROM ({STREAM_AREA_TOP3_ADS})"""
 
+REALTIME_KV_STORE = f"""SELECT kv_key, kv_field, CAST(value AS VARCHAR) AS value FROM ({KV_AREA_CITY_CLICKS})
+UNION ALL SELECT kv_key, kv_field, CAST(value AS VARCHAR) FROM ({KV_USER_AD_CLICKS})
+UNION ALL SELECT kv_key, kv_field, CAST(value AS VARCHAR) FROM ({KV_AREA_TOP3_ADS})
+UNION ALL SELECT kv_key, member, NULL FROM ({KV_BLACKLIST})"""
+
 # --- visits ------------------------------------------------------------------
 
 SESSION_FACTS = f"""SELECT session_id, count(DISTINCT user_id) AS users,

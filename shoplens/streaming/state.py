@@ -9,8 +9,8 @@ history.
 ``FoldedState`` adds periodic snapshots: every ``fold_every`` batches the
 committed deltas are folded into one snapshot partition, so a read touches
 one snapshot and at most ``fold_every`` deltas however long the stream runs.
-State may also be split by a column (the event day): a batch then reads only
-the days its clicks fall on.
+State may also be split by a column, such as a slot for the event's day: a
+batch then reads only the slots that its clicks fall in.
 """
 
 from __future__ import annotations
@@ -27,13 +27,19 @@ EPOCH = "epoch"
 
 
 class EpochTable:
-    """A Parquet table partitioned by batch id, optionally also by ``split_col``."""
+    """A Parquet table partitioned by batch id, optionally also by ``split_col``.
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, split_col: str | None = None):
+    Rows lie in the order of ``sort_by``, so that filters on it skip the rest.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, schema: T.StructType, split_col: str | None = None, sort_by: Sequence[str] = (),
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.split_col = split_col
+        self.sort_by = sort_by
         self.full_schema = T.StructType([*schema.fields, T.StructField(EPOCH, T.LongType())])
 
     def partition_path(self, epoch: int) -> str:
@@ -48,6 +54,8 @@ class EpochTable:
             # Few files per split value: later reads open them all. A value with
             # many rows, as in a replay, is spread over several tasks.
             out = out.hint("rebalance", self.split_col)
+            if self.sort_by:
+                out = out.sortWithinPartitions(self.split_col, *self.sort_by)
         writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if self.split_col:
             writer = writer.partitionBy(self.split_col)
@@ -101,7 +109,7 @@ class FoldedState:
 
     def __init__(
         self, spark: SparkSession, root: str, schema: T.StructType, keys: list[str],
-        combine: dict[str, str], fold_every: int = 25, split_col: str | None = None,
+        combine: dict[str, str], fold_every: int = 25, split_col: str | None = None, sort_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -110,7 +118,8 @@ class FoldedState:
         self.combine = combine
         self.fold_every = fold_every
         self.split_col = split_col
-        self.deltas = EpochTable(spark, f"{self.root}/deltas", schema, split_col)
+        self.sort_by = sort_by
+        self.deltas = EpochTable(spark, f"{self.root}/deltas", schema, split_col, sort_by)
         self.snapshots = EpochTable(spark, f"{self.root}/snapshots", schema)
 
     @property
@@ -207,6 +216,7 @@ class FoldedState:
             cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
             # A day's whole state can be large: spread it over tasks by key.
             (state.select(*cols, EPOCH).repartition(self.split_col, *self.keys)
+             .sortWithinPartitions(self.split_col, EPOCH, *self.sort_by)
              .write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic")
              .partitionBy(self.split_col, EPOCH).parquet(f"{self.root}/split_snapshots"))
@@ -216,11 +226,3 @@ class FoldedState:
         """The state after every committed batch, from the newest snapshots and later deltas."""
         names = [n for n in list_names(self.spark, self.deltas.root) if n.startswith(f"{EPOCH}=")]
         return self.as_of(1 + max((int(n.split("=", 1)[1]) for n in names), default=-1))
-
-
-def latest_per_key(table: EpochTable, keys: list[str], values: list[str]) -> DataFrame:
-    """The value written by the newest batch for each key (versioned upserts)."""
-    newest = F.max_by(F.struct(*values), F.col(EPOCH))
-    return table.read().groupBy(*keys).agg(newest.alias("_v")).select(
-        *keys, *[F.col(f"_v.{v}").alias(v) for v in values]
-    )

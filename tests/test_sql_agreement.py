@@ -69,10 +69,10 @@ STREAM_VIEWS = {
     "totals": (lambda st: st.area_city_clicks(), sql.STREAM_AREA_CITY_CLICKS),
     "by_hour": (lambda st: ads.area_city_clicks_by_hour(st.admitted_clicks()), sql.STREAM_AREA_CITY_CLICKS_BY_HOUR),
     "top3": (lambda st: st.area_top3_ads(), sql.STREAM_AREA_TOP3_ADS),
-    "kv_totals": (lambda st: ads_stream.kv_totals_layout(st.area_city_clicks()), sql.KV_AREA_CITY_CLICKS),
-    "kv_top3": (lambda st: ads_stream.kv_top3_layout(st.area_top3_ads()), sql.KV_AREA_TOP3_ADS),
-    "kv_counters": (lambda st: ads_stream.kv_counters_layout(st.user_ad_counters()), sql.KV_USER_AD_CLICKS),
-    "kv_blacklist": (lambda st: ads_stream.kv_blacklist_layout(st.blacklist()), sql.KV_BLACKLIST),
+    "kv_totals": (lambda st: ads_stream.stored(st, ads_stream.KV_TOTALS_KEY, "bigint"), sql.KV_AREA_CITY_CLICKS),
+    "kv_top3": (lambda st: ads_stream.stored(st, ads_stream.KV_TOP3_PREFIX, "string"), sql.KV_AREA_TOP3_ADS),
+    "kv_counters": (lambda st: ads_stream.stored(st, ads_stream.KV_COUNTER_PREFIX, "bigint"), sql.KV_USER_AD_CLICKS),
+    "kv_blacklist": (lambda st: ads_stream.stored_members(st), sql.KV_BLACKLIST),
 }
 
 

@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 from shoplens import schemas
 from shoplens.operators import ads
 from shoplens.plans import ad_reports
+from shoplens.plans import expected_sql as sql
 from shoplens.session import local_path, new_work_dir
 from shoplens.sources.streams import record_folder_stream
 from shoplens.streaming import ads_stream
+from tests.compare import same
 
 D1 = 1_772_323_200_000  # 2026-03-01 00:00:00 UTC in ms
 D2 = D1 + 86_400_000
+DAY_SLOTS = [D1 // 86_400_000 % 400, D2 // 86_400_000 % 400]
 
 # One list per batch of (day start, user, ad, clicks); threshold 3, one area and city.
 BATCHES = [
@@ -150,7 +153,7 @@ def test_state_folding_keeps_totals(spark, work):
     assert list_names(spark, f"{state.totals.root}/folds") == ["2"]
     # Only the days touched in batches 1-2 were folded at batch 2.
     days = sorted(list_names(spark, f"{state.totals.root}/split_snapshots"))
-    assert days == ["day=2026-03-01", "day=2026-03-02"]
+    assert days == [f"slot={slot}" for slot in DAY_SLOTS]
     snap = spark.read.parquet(f"{state.totals.root}/split_snapshots")
     assert {r["epoch"] for r in snap.select("epoch").distinct().collect()} == {2}
     bans = list_names(spark, f"{state.bans.root}/snapshots")
@@ -173,7 +176,7 @@ def test_folds_keep_untouched_days(spark, work):
     # Day 1: batches 0, 1, 3 -> ad 1: 2+2+2+1, ad 2: 2. Day 2: four copies of batch 2.
     assert got == {("2026-03-01", "1"): 7, ("2026-03-01", "2"): 2,
                    ("2026-03-02", "1"): 4, ("2026-03-02", "2"): 4}
-    totals = state.totals.as_of(7, only=[dt.date(2026, 3, 1), dt.date(2026, 3, 2)])
+    totals = state.totals.as_of(7, only=DAY_SLOTS)
     assert totals.agg(F.sum("clicks")).first()[0] == 7 + 2 + 4 + 4
 
 
@@ -196,16 +199,92 @@ def test_rejects_are_quarantined(spark, small_dir):
     assert quarantined.where(F.col("reason").isNull()).count() == 0
 
 
-def test_live_mode_single_batch_matches_brute_force(spark, small_dir):
-    """With the table delivered as one micro-batch, every click is admitted
-    and the banned clickers are the users the batch blacklist names."""
-    got = ads_stream.live_blacklist_totals(spark, small_dir)
+def contents(state):
+    return {(r["kv_key"], r["kv_field"]): r["value"] for r in state.store_contents().collect()}
+
+
+def test_store_is_current_after_every_batch_and_a_repeated_one(spark, work):
+    config = ads_stream.AdsJobConfig(f"{work}/job", threshold=3, batch_mode="epoch", fold_every=2)
+    state = ads_stream.AdsJobState(spark, config.work_dir, 2)
+    tops = ['[{"1":4},{"2":2}]', '[{"1":6},{"2":2}]', '[{"1":6},{"2":2}]', '[{"1":7},{"2":2}]']
+    for i, top in enumerate(tops):
+        records = spark.createDataFrame(batch_rows(i, 0), schemas.AD_LOG_RECORDS)
+        seen = []
+        for _ in range(2):  # as after a restart that repeats the batch
+            ads_stream.process_batch(records, i, state, config)
+            state = ads_stream.AdsJobState(spark, config.work_dir, 2)
+            seen.append(contents(state))
+        assert seen[0] == seen[1]
+        assert seen[0]["area_top3_ads:2026-03-01", "north"] == top
+    assert seen[0] == {
+        ("date:area:city:ads", "2026-03-01:north:a:1"): "7", ("date:area:city:ads", "2026-03-01:north:a:2"): "2",
+        ("date:area:city:ads", "2026-03-02:north:a:1"): "1",
+        ("user_ads_click:2026-03-01", "u1_1"): "4", ("user_ads_click:2026-03-01", "u2_1"): "3",
+        ("user_ads_click:2026-03-01", "u2_2"): "2", ("user_ads_click:2026-03-02", "u2_1"): "1",
+        ("area_top3_ads:2026-03-01", "north"): '[{"1":7},{"2":2}]', ("area_top3_ads:2026-03-02", "north"): '[{"1":1}]',
+        ("blacklist", "u1"): None, ("blacklist", "u2"): None,
+    }
+
+
+def test_fields_that_print_alike_share_one_entry(spark, work):
+    lines = ["n:a b u 1", "n a:b u 1", "n a:b u 1", "n a u_1 2", "n a u 1_2"]
+    rows = [(0, i, INGEST0, f"{D1} {line}") for i, line in enumerate(lines)]
+    config = ads_stream.AdsJobConfig(f"{work}/job")
+    state = ads_stream.AdsJobState(spark, config.work_dir)
+    ads_stream.process_batch(spark.createDataFrame(rows, schemas.AD_LOG_RECORDS), 0, state, config)
+    got = contents(state)
+    assert got["date:area:city:ads", "2026-03-01:n:a:b:1"] == "2"
+    assert got["user_ads_click:2026-03-01", "u_1_2"] == "2"
+
+
+def test_a_click_of_a_finished_batch_is_an_error(spark, work):
+    config = ads_stream.AdsJobConfig(f"{work}/job", threshold=3)
+    state = ads_stream.AdsJobState(spark, config.work_dir)
+    frames = [spark.createDataFrame(batch_rows(i, 0), schemas.AD_LOG_RECORDS) for i in (1, 0)]
+    ads_stream.process_batch(frames[0], 0, state, config)
+    with pytest.raises(ads_stream.RecordsOutOfOrder):
+        ads_stream.process_batch(frames[1], 1, state, config)
+
+
+def write_log(spark, folder, rows):
+    spark.createDataFrame(rows, schemas.AD_LOG_RECORDS).write.parquet(f"{folder}/ad_log_records.parquet")
+
+
+def test_a_live_source_drops_clicks_after_a_ban_and_resumes(spark, work):
+    rows = [(0, 100 * i + n, r[2] + dt.timedelta(days=i), r[3]) for i in range(4) for n, r in enumerate(batch_rows(i, 0))]
+    rows.append((0, 999, INGEST0 + dt.timedelta(days=3, hours=1), f"{D2} north a u1 1"))
+    write_log(spark, work, rows)
+    got = {r["user_id"]: (r["banned"], r["clicks"]) for r in
+           ads_stream.live_blacklist(spark, work).collect()}
+    assert got == {"u1": (False, 6), "u2": (False, 6)}
+    config = ads_stream.AdsJobConfig(f"{work}/job", threshold=3, batch_mode="epoch")
+    for share in (0.4, 1.0):
+        state = ads_stream.run_log(spark, work, config, 23.9, share)
+    assert {r["user_id"]: r["ban_batch"] for r in state.blacklist().collect()} == {"u1": 1, "u2": 3}
+    assert final_top3(state) == EXPECTED_TOP3
+
+
+@pytest.mark.parametrize("hours", [70, 10_000])
+def test_bans_do_not_depend_on_the_number_of_micro_batches(spark, small_dir, small_db, work, hours):
+    config = ads_stream.AdsJobConfig(f"{work}/job", outputs=("totals", "store"))
+    state = ads_stream.run_log(spark, small_dir, config, hours)
+    for got, want in ((state.blacklist(), sql.STREAM_BLACKLIST), (state.area_top3_ads(), sql.STREAM_AREA_TOP3_ADS),
+                      (state.store_contents(), sql.REALTIME_KV_STORE)):
+        ok, msg = same(got, small_db, want)
+        assert ok, msg
+
+
+def test_restarts_lose_and_repeat_nothing(spark, small_dir, small_db):
+    ok, msg = same(ads_stream.restarted_totals(spark, small_dir), small_db, sql.STREAM_AREA_CITY_CLICKS)
+    assert ok, msg
+
+
+def test_live_blacklist_keeps_the_clicks_of_others(spark, small_dir):
+    got = ads_stream.live_blacklist(spark, small_dir)
     clicks = ads.parse_records(ad_reports.src.ad_records(spark, small_dir))
-    banned = ads.blacklist_users(clicks, 100).select("user_id")
-    totals = ads.area_ad_clicks(clicks)
-    flagged = (clicks.join(banned, "user_id", "left_semi").groupBy("day", "area", "ads_id")
-               .agg(F.countDistinct("user_id").alias("banned_clickers")))
-    want = totals.join(flagged, ["day", "area", "ads_id"], "left").select(
-        "day", "area", "ads_id", "clicks",
-        F.coalesce("banned_clickers", F.lit(0)).cast("bigint").alias("banned_clickers"))
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    banned = {r["user_id"] for r in ads.blacklist_users(clicks, 100).collect()}
+    counts = {r["user_id"]: r["count"] for r in clicks.groupBy("user_id").count().collect()}
+    rows = got.collect()
+    assert {r["user_id"] for r in rows} == set(counts) and {r["user_id"] for r in rows if r["banned"]} == banned
+    assert all(r["clicks"] <= counts[r["user_id"]] if r["banned"] else r["clicks"] == counts[r["user_id"]] for r in rows)
+    assert sum(r["clicks"] for r in rows) < sum(counts.values())
