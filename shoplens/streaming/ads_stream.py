@@ -216,7 +216,7 @@ def process_batch(records: DataFrame, epoch: int, state: AdsJobState, config: Ad
         if "totals" in config.outputs:
             delta = ads.area_city_ad_clicks(admitted).persist()
             cached.append(delta)
-            state.totals.write(epoch, delta.select(day_slot(), "*"))
+            writes.append(lambda: state.totals.write(epoch, delta.select(day_slot(), "*")))
         if "store" in config.outputs:
             changes = store_changes(epoch, state, slots, delta, added_to(counters, prior_counters, COUNTER_KEYS), new_bans)
             writes.append(lambda: state.store.write(epoch, changes))
@@ -368,16 +368,20 @@ def restarted_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return state.area_city_clicks()
 
 
-def live_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(user_id, banned, clicks): every user's admitted clicks when the log
-    arrives day by day and a banned user's next clicks are dropped."""
-    config = AdsJobConfig(new_work_dir(spark, "live-job"), batch_mode="epoch", outputs=("totals",))
-    state = run_log(spark, data_dir, config, hours=23.9)
+def user_clicks(state: AdsJobState) -> DataFrame:
+    """(user_id, banned, clicks): every user's admitted clicks."""
     banned = state.blacklist().select("user_id", F.lit(True).alias("banned"))
     clicks = state.user_ad_counters().groupBy("user_id").agg(F.sum("clicks").alias("clicks"))
     return clicks.join(banned, "user_id", "left").select("user_id", F.coalesce("banned", F.lit(False)).alias("banned"), "clicks")
 
 
+def live_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's admitted clicks when the log arrives day by day, so that a
+    banned user's next clicks are dropped."""
+    config = AdsJobConfig(new_work_dir(spark, "live-job"), batch_mode="epoch", outputs=("totals",))
+    return user_clicks(run_log(spark, data_dir, config, hours=23.9))
+
+
 # --- the key-value store -------------------------------------------------------
 
 def key_value_store(spark: SparkSession, data_dir: str) -> DataFrame:

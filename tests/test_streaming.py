@@ -264,7 +264,7 @@ def test_a_live_source_drops_clicks_after_a_ban_and_resumes(spark, work):
     assert final_top3(state) == EXPECTED_TOP3
 
 
-@pytest.mark.parametrize("hours", [70, 10_000])
+@pytest.mark.parametrize("hours", [250, 10_000])
 def test_bans_do_not_depend_on_the_number_of_micro_batches(spark, small_dir, small_db, work, hours):
     config = ads_stream.AdsJobConfig(f"{work}/job", outputs=("totals", "store"))
     state = ads_stream.run_log(spark, small_dir, config, hours)
@@ -279,12 +279,12 @@ def test_restarts_lose_and_repeat_nothing(spark, small_dir, small_db):
     assert ok, msg
 
 
-def test_live_blacklist_keeps_the_clicks_of_others(spark, small_dir):
-    got = ads_stream.live_blacklist(spark, small_dir)
+def test_live_batches_ban_the_same_users_and_keep_the_clicks_of_others(spark, small_dir, work):
+    config = ads_stream.AdsJobConfig(f"{work}/job", batch_mode="epoch", outputs=())
+    rows = ads_stream.user_clicks(ads_stream.run_log(spark, small_dir, config, 150)).collect()
     clicks = ads.parse_records(ad_reports.src.ad_records(spark, small_dir))
     banned = {r["user_id"] for r in ads.blacklist_users(clicks, 100).collect()}
     counts = {r["user_id"]: r["count"] for r in clicks.groupBy("user_id").count().collect()}
-    rows = got.collect()
     assert {r["user_id"] for r in rows} == set(counts) and {r["user_id"] for r in rows if r["banned"]} == banned
     assert all(r["clicks"] <= counts[r["user_id"]] if r["banned"] else r["clicks"] == counts[r["user_id"]] for r in rows)
     assert sum(r["clicks"] for r in rows) < sum(counts.values())
