@@ -119,7 +119,7 @@ def frequent_phrases(codes: np.ndarray, size: int, bits: np.ndarray) -> np.ndarr
     return (bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool) & whole
 
 
-def gathered(rows: Iterable[np.ndarray], enough: int = 3_000_000) -> Iterator[np.ndarray]:
+def gathered(rows: Iterable[np.ndarray], enough: int = 1_000_000) -> Iterator[np.ndarray]:
     """Rows of codes put together, with a 0 between them."""
     held, size = [], 0
     for codes in rows:

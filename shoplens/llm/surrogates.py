@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import hmac
 import re
+import secrets
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -30,7 +31,7 @@ GIVEN_NAMES = {
     ("female", "Cyrillic"): "Анна Мария Елена Ольга Наталья Ирина Татьяна Светлана".split(),
     ("male", "Cyrillic"): "Иван Сергей Дмитрий Алексей Андрей Михаил Николай Павел".split(),
 }
-# Letters that stand in for each other in surnames, by script: vowels and consonants.
+# Letters that stand in for each other, by script: vowels and consonants. Others are exchanged within their block.
 LETTERS = ["aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ"]
 TITLES = "Mr Mrs Ms Dr Prof Herr Frau Señor Señora Monsieur Madame".split()
 
@@ -52,7 +53,7 @@ _NEXT = re.compile(
 _OTHERS = re.compile(
     r"""\b(?:token|password|passwd|secret|api[_-]?key)["']?\s*[=:]\s*["']?(?P<secret>[\w+/-]{6,})"""
     r"|\b(?P<access>AKIA[0-9A-Z]{16})\b"
-    r"|(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)"
+    r"|(?<![\w.+-])(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)"
     r"|(?<![\w.])(?P<ip>(?:[0-9]{1,3}\.){3}[0-9]{1,3})(?![\w]|\.[0-9])"
     r"|(?<!\w)(?P<card>[0-9](?:[ -]?[0-9]){12,18})(?!\w)"
     r"|(?<!\w)(?P<phone>(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-][0-9]{3,4})(?!\w)",
@@ -104,8 +105,10 @@ def entities(text: str) -> list[tuple[int, int, str]]:
     found = _names(text)
     if _MARKS.search(text):
         for m in _OTHERS.finditer(text):
-            if m.lastgroup != "ip" or all(int(n) < 256 for n in m["ip"].split(".")):
-                found.append((*m.span(m.lastgroup), m.lastgroup))
+            kind, value = m.lastgroup, m[m.lastgroup]
+            # A row of dashes after "password:" is a form to fill in.
+            if any(map(str.isalnum, value)) and (kind != "ip" or all(int(n) < 256 for n in value.split("."))):
+                found.append((*m.span(kind), kind))
     apart, at = [], 0
     for e in sorted(found, key=lambda e: (e[0], -e[1])):
         if e[0] >= at:
@@ -114,6 +117,14 @@ def entities(text: str) -> list[tuple[int, int, str]]:
     return apart
 
 
+@lru_cache(10_000)
+def _alike(c: str) -> str:
+    """Lower-case letters that may stand in for a letter of any script."""
+    known = next((a for a in LETTERS if c in a), "")
+    block = ord(c) & ~63
+    return known or "".join(x for x in map(chr, range(block, block + 64)) if x.isalpha() and x.lower() == x and len(x.title()) == 1)
+
+
 def _luhn(digits: str) -> int:
     doubled = (int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits)))
     return sum(n // 10 + n % 10 for n in doubled) % 10
@@ -133,10 +144,14 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int) -> str:
     def like(c: str, hexadecimal: bool = False) -> str:
         if c in "0123456789":
             return draw("0123456789")
-        alphabet = "abcdef" if hexadecimal else next((a for a in LETTERS if c.lower() in a), "")
-        new = draw(alphabet) if alphabet else c
+        small = c.lower()
+        if not c.isalpha() or len(small) > 1:
+            return c
+        new = draw("abcdef" if hexadecimal else _alike(small) or small)
         return new.upper() if c.isupper() else new
 
+    # Short values may run out of others of their length.
+    more = "".join(draw(LETTERS[0]) + draw(LETTERS[1]) for _ in range(attempt // 4))
     if kind == "given":
         names = next(n for n in GIVEN_NAMES.values() if value.title() in n)
         order = sorted(names, key=lambda n: hmac.digest(key, n.encode(), "sha256"))
@@ -151,12 +166,11 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int) -> str:
         return next(start + d for d in "0123456789" if _luhn(start + d) == _luhn(value))
     if kind == "email":  # below a domain that is reserved for examples
         local, _, domain = value.partition("@")
-        return "".join(map(like, local)) + "@" + "".join(map(like, domain.split(".")[0])) + ".example.com"
+        return "".join(map(like, local)) + more + "@" + "".join(map(like, domain.split(".")[0])) + ".example.com"
     if kind == "access":
         return value[:4] + "".join(draw("234567ABCDEFGHIJKLMNOPQRSTUVWXYZ") for _ in value[4:])
     hexadecimal = kind == "secret" and re.fullmatch("[0-9a-fA-F]+", value) is not None
-    more = "".join(draw(LETTERS[0]) + draw(LETTERS[1]) for _ in range(attempt // 4)) if kind == "surname" else ""
-    return "".join(like(c, hexadecimal) for c in value) + more  # short surnames may run out of others
+    return "".join(like(c, hexadecimal) for c in value) + more
 
 
 def dressed(kind: str, value: str, stand_in: str) -> str:
@@ -227,6 +241,7 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     stand-ins had to be drawn again.
     """
     spark = docs.sparkSession
+    redrawn_column = max(docs.columns, key=len) + "_redrawn"  # no column has this name
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def detect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -245,14 +260,14 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     again = redraws(found.select("kind", "value").distinct(), key)
     by_doc = new_work_dir(spark, "redrawn")
     found.join(again, ["kind", "value"]).groupBy("doc_id").agg(
-        F.collect_list(F.struct("kind", "value", "attempt")).alias("_redrawn")
+        F.collect_list(F.struct("kind", "value", "attempt")).alias(redrawn_column)
     ).write.parquet(by_doc)
     redrawn = spark.read.parquet(by_doc)
 
     def replace(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             texts, counts = [], []
-            for text, other in zip(batch.column("text").to_pylist(), batch.column("_redrawn").to_pylist(), strict=True):
+            for text, other in zip(batch.column("text").to_pylist(), batch.column(redrawn_column).to_pylist(), strict=True):
                 attempts = {(x["kind"], x["value"]): x["attempt"] for x in other or ()}
                 parts, at = [], 0
                 spans = entities(text or "")
@@ -272,7 +287,10 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     return docs.select(names).join(redrawn, "doc_id", "left").mapInArrow(replace, schema)
 
 
-def surrogate_documents(spark: SparkSession, folder: str, key: bytes = b"rotate this key for each release") -> DataFrame:
-    """All documents with personal data replaced by surrogates."""
+def surrogate_documents(spark: SparkSession, folder: str, key: bytes | None = None) -> DataFrame:
+    """All documents with personal data replaced by surrogates.
+
+    Without a key, stand-ins are drawn by a new secret one and differ from run to run.
+    """
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    return replace_personal_data(docs, key).select("doc_id", "text", "n_replaced")
+    return replace_personal_data(docs, key or secrets.token_bytes(32)).select("doc_id", "text", "n_replaced")
