@@ -8,6 +8,7 @@ written as Parquet before the next one reads it.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,8 +36,11 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, with surrogates for personal data."""
-    found = surrogates.replace_personal_data(docs, os.environ.get("SURROGATE_KEY", "set SURROGATE_KEY to a secret").encode())
+    """All documents, with surrogates for personal data.
+
+    They are drawn by SURROGATE_KEY, or by a new secret key if it isn't set.
+    """
+    found = surrogates.replace_personal_data(docs, os.environ.get("SURROGATE_KEY", "").encode() or secrets.token_bytes(32))
     if "n_chars" in docs.columns:
         found = found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return found.select(docs.columns)

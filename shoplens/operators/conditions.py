@@ -9,16 +9,23 @@ from shoplens.functions.actions import INTEGER_PATTERN, WHITE_SPACE
 
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
-# from_json ignores what follows the object, so its outline is checked as well.
 OBJECT_PATTERN = r"(?s)^\s*\{.*\}\s*\z"
 
 KEYS = (("startDate", "start_date"), ("endDate", "end_date"),
         ("startAge", "start_age"), ("endAge", "end_age"))
 
 
+def _whole_object(text: Column) -> Column:
+    """Whether a text is one JSON object. from_json ignores what follows a
+    value, so the text is read as one of two items, of which the second must be there."""
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(',"end"]')), "array<string>", {"allowSingleQuotes": "false"})
+    return text.rlike(OBJECT_PATTERN) & (F.size(items) == 2) & (F.get(items, F.lit(1)) == "end")
+
+
 def _value(params: Column, key: str) -> Column:
-    """The trimmed value of ``key``; missing, null and blank become null."""
-    v = F.trim(params.getItem(key), F.lit(WHITE_SPACE))
+    """The trimmed value of ``key``, the last one if it is repeated; missing, null and blank become null."""
+    named = F.filter(F.map_entries(params), lambda e: e["key"] == key)
+    v = F.trim(F.try_element_at(named, F.lit(-1))["value"], F.lit(WHITE_SPACE))
     return F.when(v != F.lit(""), v)
 
 
@@ -38,7 +45,7 @@ def parse_conditions(tasks: DataFrame) -> DataFrame:
     value (startDate, endDate, startAge, endAge), then a start after its end.
     """
     params = F.when(
-        F.col("task_param").rlike(OBJECT_PATTERN),
+        _whole_object(F.col("task_param")),
         F.from_json(F.col("task_param"), "map<string,string>", {"allowSingleQuotes": "false"}),
     )
     raw = {out: _value(F.col("_params"), key) for key, out in KEYS}

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from shoplens.functions.actions import id_list
 from shoplens.operators import ads
+from shoplens.operators.cohort import Cohort, InvalidConditions
 from shoplens.operators.conditions import parse_conditions
 from shoplens.operators.quality import typed_actions
 from shoplens.streaming import ads_stream
@@ -59,6 +61,26 @@ def test_values_are_trimmed_and_matched_whole(spark):
     assert got == {"0": (False, None), "1": (False, None), "2": (True, 20)}
 
 
+# Task parameters made up for the test, with the start age of the usable ones.
+PARAMS = {
+    '{"startAge":"20"} {"x":1}': None, '{"startAge":"20"} x}': None, '{"startAge":"20"},{"x":1}': None,
+    '{"startAge":"20"}] {"x":1}': None, '{"startAge":"20"}}': None, '{"startAge":"20","startAge":"21"}': 21,
+    '{"startAge":"\\t20","endAge":"\\t","startDate":" \\n"}': 20, ' {"startAge":20}\n': 20, '{"startAge":"2x"}': None,
+}
+
+
+def test_both_parsers_take_the_same_conditions(spark):
+    tasks = spark.createDataFrame([(p, p) for p in PARAMS], "task_id string, task_param string")
+    got = {r["task_id"]: r["start_age"] if r["valid"] else None for r in parse_conditions(tasks).collect()}
+    assert got == PARAMS
+    for text, age in PARAMS.items():
+        if age is None:
+            with pytest.raises(InvalidConditions):
+                Cohort.from_conditions(text)
+        else:
+            assert Cohort.from_conditions(text) == Cohort(None, None, age, None)
+
+
 def test_second_sixty_is_no_time(spark, small_dir):
     actions = spark.read.parquet(f"{small_dir}/user_visit_action.parquet").limit(1)
     times = F.explode(F.array(*map(F.lit, ("2026-03-03 10:00:60", "2026-03-03 10:00:59\n", "2026-03-03 10:00:59"))))
