@@ -174,7 +174,8 @@ def stripes(found: np.ndarray, counts: np.ndarray | None, common: np.ndarray) ->
     entries = np.flatnonzero(new)
     counts = np.diff(np.append(entries, len(found))) if counts is None else np.add.reduceat(counts[order], entries)
     found = found[entries]
-    part = np.where(np.isin(found[:, 0], common), found[:, -1] >> 58 & 63, 0)
+    # Parts follow the order of the next words, so that stripes come out in the order that they are sorted in.
+    part = np.where(np.isin(found[:, 0], common), (found[:, -1] >> 58) + 32, 0)
     head = np.ones(len(found), bool)
     head[1:] = (found[1:, :-1] != found[:-1, :-1]).any(1) | (part[1:] != part[:-1])
     groups, width = np.flatnonzero(head), found.shape[1] - 1

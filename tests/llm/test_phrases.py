@@ -63,19 +63,24 @@ def test_odd_rows(spark, least, percent, top):
     assert p.collocations(docs.limit(0)).count() == 0
 
 
-def test_random_words_and_common_prefixes(spark, monkeypatch):
+@pytest.mark.parametrize("common", [1, 1000])  # no word is that common, or every one
+def test_stripes_add_up_across_batches(spark, monkeypatch, common):
     rng = np.random.default_rng(3)
-    texts = [(" ".join(rng.choice(["a", "b", "c", "dd", "e.", "\n"], 200)), "en") for _ in range(60)]
-    docs = spark.createDataFrame(texts, "text string, lang string").repartition(7)
-    for common in (p.COMMON, 1):  # all prefixes split by next word, or none
-        monkeypatch.setattr(p, "COMMON", common)
+    words = [f"w{n}" for n in range(12)]
+    texts = [(" ".join(rng.choice([*words, "e.", "\n"], 200)), "en") for _ in range(60)]
+    monkeypatch.setattr(p, "COMMON", common)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        docs = spark.createDataFrame(texts, "text string, lang string").repartition(7)
         assert {tuple(r) for r in p.collocations(docs, 5).collect()} == plainly(texts, 5)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
 def test_stripes_gather_what_follows_a_prefix():
     found = np.array([[5, 7, 1], [3, 3, 9], [3, 3, 9], [3, 3, 2]])
     assert p.stripes(found, None, np.array([5])).to_pylist() == [
-        {"prefix": [3, 3], "part": 0, "next": [2, 9], "counts": [1, 2]}, {"prefix": [5, 7], "part": 0, "next": [1], "counts": [1]}]
+        {"prefix": [3, 3], "part": 0, "next": [2, 9], "counts": [1, 2]}, {"prefix": [5, 7], "part": 32, "next": [1], "counts": [1]}]
     assert p.stripes(found, np.array([4, 1, 2, 3]), np.array([5])).to_pylist()[0]["counts"] == [3, 3]
 
 
