@@ -8,17 +8,33 @@ from pyspark.sql import DataFrame, SparkSession
 def replace_managed_table(
     df: DataFrame, name: str, partition_by: list[str] | None = None, fmt: str = "parquet"
 ) -> None:
-    """Drop and rewrite a managed table, optionally partitioned.
+    """Replace a managed table, optionally partitioned.
 
+    The new rows are written under a second name and take the old table's place
+    once they are complete, so a load that fails leaves the old table as it was.
     Rows of one partition are brought together first, so that it gets few
     files; large partitions are split over several tasks.
     """
+    spark = df.sparkSession
+    new, old = f"{name}__new", f"{name}__old"
     if partition_by:
         df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
+    # A catalog that keeps the place of each partition would go on looking for them under the second name.
+    setting = "spark.sql.hive.manageFilesourcePartitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        writer.saveAsTable(new)
+    finally:
+        spark.conf.set(setting, before)
+    if spark.catalog.tableExists(name):
+        spark.sql(f"DROP TABLE IF EXISTS {old}")
+        spark.sql(f"ALTER TABLE {name} RENAME TO {old}")
+    spark.sql(f"ALTER TABLE {new} RENAME TO {name}")
+    spark.sql(f"DROP TABLE IF EXISTS {old}")
 
 
 def preview(spark: SparkSession, name: str, rows: int = 100) -> None:

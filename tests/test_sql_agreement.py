@@ -8,6 +8,7 @@ from shoplens.operators import ads
 from shoplens.plans import ad_reports, area_reports, category_reports, jobs
 from shoplens.plans import expected_sql as sql
 from shoplens.sources import tables as src
+from shoplens.sinks.tables import replace_managed_table
 from shoplens.streaming import ads_stream
 from tests.compare import same
 
@@ -109,6 +110,19 @@ def test_loading_again_replaces_the_tables(spark, small_dir):
     assert len(written.inputFiles()) == dates
 
 
+def test_a_failed_load_leaves_the_old_table(spark):
+    spark.sql("CREATE DATABASE IF NOT EXISTS half_loaded")
+    rows = spark.range(6).selectExpr("id", "id % 2 AS part")
+    replace_managed_table(rows, "half_loaded.t", ["part"])
+    broken = rows.selectExpr("IF(id = 5, raise_error('stop'), id) AS id", "part")
+    with pytest.raises(Exception, match="stop"):
+        replace_managed_table(broken, "half_loaded.t", ["part"])
+    assert sorted(r["id"] for r in spark.table("half_loaded.t").collect()) == list(range(6))
+    replace_managed_table(spark.table("half_loaded.t").filter("id > 3"), "half_loaded.t", ["part"])
+    assert {tuple(r) for r in spark.table("half_loaded.t").filter("part = 1").collect()} == {(5, 1)}
+    assert [t.name for t in spark.catalog.listTables("half_loaded")] == ["t"]
+
+
 @pytest.fixture(scope="module")
 def replayed_small(spark, small_dir):
     return ads_stream.replay_table(spark, small_dir)
