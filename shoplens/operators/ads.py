@@ -140,16 +140,20 @@ def approx_ad_reach(clicks: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
+def is_late():
+    """Whether a click reached the log on a later UTC day than its own."""
+    return utc_day(F.unix_millis("ingest_ts")) > F.col("day")
+
+
 def late_clicks(records: DataFrame) -> DataFrame:
     """Per event day: clicks, clicks that arrived on a later UTC day, and the
     largest ingest delay in milliseconds."""
     parsed = parse_records(records, keep=("ingest_ts",))
-    arrival_day = utc_day(F.unix_millis("ingest_ts"))
     # Null for a timestamp so far off that the difference is no bigint; such a click has no delay.
     delay = F.try_subtract(F.unix_millis("ingest_ts"), F.col("ts"))
     return parsed.groupBy("day").agg(
         F.count(F.lit(1)).alias("clicks"),
-        F.count_if(arrival_day > F.col("day")).cast("bigint").alias("late_clicks"),
+        F.count_if(is_late()).cast("bigint").alias("late_clicks"),
         F.max(delay).alias("max_delay_ms"),
     )
 

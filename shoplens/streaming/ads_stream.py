@@ -22,6 +22,7 @@ a late click adds to its own day, however late it arrives.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -118,7 +119,12 @@ class AdsJobState:
     def newest_batch(self, epoch: int) -> int | None:
         """The newest logical batch in the micro-batches before ``epoch``."""
         found = read_text(self.spark, f"{self.progress}/{epoch - 1}")
-        return int(found) if found else None
+        return json.loads(found)["newest"] if found else None
+
+    def finished_batches(self) -> DataFrame:
+        """(epoch, newest, late_clicks) of each micro-batch: its newest logical
+        batch so far, and its clicks that belong to an earlier day."""
+        return self.spark.read.schema("epoch long, newest long, late_clicks long").json(self.progress)
 
     # --- final views -------------------------------------------------------
     def blacklist(self) -> DataFrame:
@@ -194,7 +200,8 @@ def process_batch(records: DataFrame, epoch: int, state: AdsJobState, config: Ad
     try:
         clicks = ads.accepted(tagged, keep=("log_partition", "log_offset", "batch"))
         # Today's slot and those of the few old days that late clicks revise.
-        slots, oldest, newest = clicks.agg(F.collect_set(day_slot()), F.min("batch"), F.max("batch")).first()
+        slots, oldest, newest, late = tagged.filter("reason is null").agg(
+            F.collect_set(day_slot()), F.min("batch"), F.max("batch"), F.count_if(ads.is_late())).first()
         finished = state.newest_batch(epoch)
         if by_ingest and None not in (finished, oldest) and oldest < finished:
             raise RecordsOutOfOrder(f"a click of batch {oldest} arrived after batch {finished}; its bans are already decided")
@@ -221,8 +228,8 @@ def process_batch(records: DataFrame, epoch: int, state: AdsJobState, config: Ad
             changes = store_changes(epoch, state, slots, delta, added_to(counters, prior_counters, COUNTER_KEYS), new_bans)
             writes.append(lambda: state.store.write(epoch, changes))
         _run_together(*writes)
-        last = [b for b in (finished, newest) if b is not None]
-        write_text(state.spark, f"{state.progress}/{epoch}", str(max(last)) if last else "")
+        newest = max((b for b in (finished, newest) if b is not None), default=None)
+        write_text(state.spark, f"{state.progress}/{epoch}", json.dumps({"epoch": epoch, "newest": newest, "late_clicks": late}))
     finally:
         for df in cached:
             df.unpersist()

@@ -65,7 +65,9 @@ class EpochTable:
         return path_exists(self.spark, self.partition_path(epoch) + "/_SUCCESS")
 
     def empty(self) -> DataFrame:
-        return self.spark.createDataFrame([], self.full_schema)
+        """No rows, in a form that lets the optimizer leave out joins with them."""
+        nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in self.full_schema.fields]
+        return self.spark.range(1).where(F.lit(False)).select(*nulls)
 
     def read_epochs(self, epochs: Sequence[int]) -> DataFrame:
         """Rows of the given committed batches, with their ``epoch``."""

@@ -272,6 +272,8 @@ def test_bans_do_not_depend_on_the_number_of_micro_batches(spark, small_dir, sma
                       (state.store_contents(), sql.REALTIME_KV_STORE)):
         ok, msg = same(got, small_db, want)
         assert ok, msg
+    late = ad_reports.late_clicks(spark, small_dir).agg(F.sum("late_clicks")).first()[0]
+    assert state.finished_batches().agg(F.sum("late_clicks")).first()[0] == late > 0
 
 
 def test_restarts_lose_and_repeat_nothing(spark, small_dir, small_db):
