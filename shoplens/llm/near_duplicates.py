@@ -4,10 +4,12 @@ The join is aware of sizes. For small sets it enumerates subsets of a fixed
 size: sets that are similar share one. That costs a signature for each subset,
 so from the size on where splitting a set into parts needs fewer signatures per
 shingle, parts are used instead: of one part more than similar sets may differ
-in shingles, one must be equal in both. Documents with a common signature form
-families. A family's sets meet in tasks of bounded size, where each set scans
-the inverted lists of its shingles; that finds every link. Only a spanning
-forest of the links leaves a task, never all pairs.
+in shingles, one must be equal in both. Parts leave out shingles of lines and
+passages that very many documents have, as these would tie unrelated documents
+together. Documents with a common signature form families. A family's sets meet
+in tasks of bounded size, where each set scans the inverted lists of its
+shingles; that finds every link. Only a spanning forest of the links leaves a
+task, never all pairs. Of documents with equal sets, only the first takes part.
 """
 
 from __future__ import annotations
@@ -21,15 +23,19 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from shoplens.llm.batches import text_slices
 from shoplens.llm.components import connected_components
 from shoplens.llm.passages import bundles, unbundled
+from shoplens.session import new_work_dir
 
 _U = np.uint64
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 #: Sets of a family that meet in one task at most.
 TILE = 2000
+#: Shingles are counted by this many classes of hashes, in blocks.
+CLASSES, BLOCKS = 1 << 21, 64
 
 
 def mixed(values: np.ndarray, seed: int = 0) -> np.ndarray:
@@ -56,6 +62,12 @@ def shingles(text: str | None, size: int) -> np.ndarray:
     return np.unique(out)
 
 
+def crowded(counts: np.ndarray) -> np.ndarray:
+    """Marks classes with far more shingles than others, so that a single shingle must be very common."""
+    usual = float(np.median(counts))
+    return counts > usual + 8 * usual**0.5 + 30
+
+
 class Signatures:
     """Signatures of which any two sets with at least the given similarity share one."""
 
@@ -77,7 +89,8 @@ class Signatures:
         """One more than the differences between a set of this range and a similar one that isn't smaller."""
         return int((self.starts[group + 1] - 1) * (1 / self.similarity - 1)) + 1
 
-    def of(self, items: np.ndarray) -> np.ndarray:
+    def of(self, items: np.ndarray, rare: np.ndarray | None = None) -> np.ndarray:
+        """Signatures of a set. ``rare`` marks the items that parts are made of, by a rule that is the same for all sets."""
         size, found = len(items), []
         if not size:
             return items
@@ -87,21 +100,30 @@ class Signatures:
             if self.missing(size):
                 found.append(mixed(total - mixed(items), 3 * (size - 1)))
         if size >= self.heavy_from:
-            own = int(np.searchsorted(self.starts, size, "right")) - 1
-            for group in (own, own - 1)[: 1 + (own > 0)]:
-                parts = self.parts(group)
-                # An empty part says nothing about a set. In case that two sets agree in empty parts alone, sets with such
-                # parts are split anew, so often that the chance of agreeing in no other part is below that of equal hashes.
-                for again in range(-(-40 // parts)):
-                    place = (mixed(items, 7 + 100 * again) % _U(parts)).astype(np.int64)
-                    sums = np.zeros(parts, _U)
-                    np.add.at(sums, place, mixed(items, 8))
-                    filled = np.bincount(place, minlength=parts) > 0
-                    found.append(mixed(sums + np.arange(parts, dtype=_U), 3 * group + 1 + 1000 * again)[filled])
-                    if filled.all():
-                        break
+            kept = items if rare is None else items[rare]
+            # Similar sets have at least this many of the kept items in common. With few of them, parts are made several
+            # times; with hardly any, parts of all items are signed as well. The set with more of them decides for both.
+            common = len(kept) - self.missing(size)
+            found += self.parts_of(kept, size, min(4, -(-40 // max(common, 1))) if len(kept) < size else 1)
+            if common < 10 and len(kept) < size:
+                found += self.parts_of(items, size, 1)
         return np.concatenate(found)
 
+    def parts_of(self, items: np.ndarray, size: int, times: int) -> Iterator[np.ndarray]:
+        own = int(np.searchsorted(self.starts, size, "right")) - 1
+        for group in (own, own - 1)[: 1 + (own > 0)]:
+            parts = self.parts(group)
+            # An empty part says nothing about a set. In case that two sets agree in empty parts alone, sets with such
+            # parts are split anew, so often that the chance of agreeing in no other part is below that of equal hashes.
+            for again in range(max(times, -(-40 // parts))):
+                place = (mixed(items, 7 + 100 * again) % _U(parts)).astype(np.int64)
+                sums = np.zeros(parts, _U)
+                np.add.at(sums, place, mixed(items, 8))
+                filled = np.bincount(place, minlength=parts) > 0
+                yield mixed(sums + np.arange(parts, dtype=_U), 3 * group + 1 + 1000 * again)[filled]
+                if filled.all():
+                    break
+
 
 def forest(sets: list[np.ndarray], similarity: Fraction) -> np.ndarray:
     """For each set the first one that it is connected to by links. Equal sets are linked."""
@@ -132,6 +154,31 @@ def forest(sets: list[np.ndarray], similarity: Fraction) -> np.ndarray:
     return roots
 
 
+def shingle_classes(items: np.ndarray) -> np.ndarray:
+    return (items % _U(CLASSES)).astype(np.int64)
+
+
+def common_classes(counts: DataFrame) -> np.ndarray:
+    """Marks the crowded classes, given counts (task, block, counts) of every task.
+
+    What reaches Spark's driver is one bit for each class, whatever the input's size.
+    """
+    def add(table: pa.Table, kind: str = "<i8") -> np.ndarray:
+        return np.sum([np.frombuffer(c, kind) for c in table.column("counts").to_pylist()], 0, np.int64)
+
+    def total(key: tuple, table: pa.Table) -> pa.Table:
+        return pa.table({"block": table.column("block")[:1], "counts": pa.array([add(table, "<u4").tobytes()], pa.binary())})
+
+    def mark(table: pa.Table) -> pa.Table:
+        return pa.table({"block": table.column("block")[:1], "marks": pa.array([np.packbits(crowded(add(table))).tobytes()], pa.binary())})
+
+    # In two steps, so that a group stays small with any number of tasks.
+    some = counts.groupBy("block", F.pmod("task", F.lit(512)).alias("share")).applyInArrow(total, "block int, counts binary")
+    marks = {r["block"]: r["marks"] for r in some.groupBy("block").applyInArrow(mark, "block int, marks binary").collect()}
+    none = bytes(CLASSES // BLOCKS // 8)
+    return np.unpackbits(np.frombuffer(b"".join(bytes(marks.get(b, none)) for b in range(BLOCKS)), np.uint8)).astype(bool)
+
+
 def near_duplicates(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Documents by groups of near duplicates.
 
@@ -144,12 +191,38 @@ def near_duplicates(docs: DataFrame, words: int, percent: int) -> DataFrame:
     spark = docs.sparkSession
     similarity = Fraction(percent, 100)
     parts = int(1.5 * int(spark.conf.get("spark.sql.shuffle.partitions"))) | 1
-    kind = docs.schema["doc_id"].dataType.simpleString()
+    kind, id_type = docs.schema["doc_id"].dataType.simpleString(), to_arrow_type(docs.schema["doc_id"].dataType)
+
+    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Size and digest of every set, and at last the task's counts of shingles by class."""
+        counts = np.zeros(CLASSES, np.int64)
+        for batch in text_slices(batches):
+            sets = [shingles(t, words) for t in batch.column("text").to_pylist()]
+            counts += np.bincount(shingle_classes(np.concatenate(sets)), minlength=CLASSES)
+            none = pa.nulls(len(sets))
+            yield pa.record_batch({
+                "doc_id": batch.column("doc_id"), "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
+                "digest": pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
+                "block": none.cast(pa.int32()), "counts": none.cast(pa.binary())})
+        if counts.any():
+            none = pa.nulls(BLOCKS)
+            yield pa.record_batch({
+                "doc_id": none.cast(id_type), "n_shingles": none.cast(pa.int64()), "digest": none.cast(pa.binary()),
+                "block": pa.array(range(BLOCKS), pa.int32()), "counts": pa.array([c.astype("<u4").tobytes() for c in np.split(counts, BLOCKS)], pa.binary())})
+
+    path = new_work_dir(spark, "shingle-sets")
+    docs.select("doc_id", "text").mapInArrow(measure, f"doc_id {kind}, n_shingles long, digest binary, block int, counts binary").withColumn(
+        "task", F.spark_partition_id()).write.parquet(path, compression="zstd")
+    measured = spark.read.parquet(path)
+    common = common_classes(measured.filter("block is not null").select("task", "block", "counts"))
+    sized = measured.filter("block is null").select("doc_id", "n_shingles", "digest")
+    firsts = sized.filter("digest is not null").groupBy("digest").agg(F.min("doc_id").cast("long").alias("first"))
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         signatures = Signatures(similarity)
         for batch in text_slices(batches):
-            found = [signatures.of(shingles(t, words)) for t in batch.column("text").to_pylist()]
+            sets = [shingles(t, words) for t in batch.column("text").to_pylist()]
+            found = [signatures.of(s, ~common[shingle_classes(s)]) for s in sets]
             doc = np.repeat(np.array(batch.column("doc_id").to_pylist(), np.int64), [len(f) for f in found])
             every = np.concatenate(found)
             yield bundles((every % _U(parts)).astype(np.int64), {"doc": doc, "signature": (every >> _U(16)).astype("<u4"), "more": (every >> _U(48)).astype("<u2")})
@@ -165,7 +238,9 @@ def near_duplicates(docs: DataFrame, words: int, percent: int) -> DataFrame:
         return pa.table({"a": pa.array(edges[:, 0], pa.int64()), "b": pa.array(edges[:, 1], pa.int64())})
 
     edges = docs.select("doc_id", "text").mapInArrow(sign, "key long, doc binary, signature binary, more binary")
-    families = connected_components(edges.groupBy("key").applyInArrow(meet, "a long, b long"))
+    # A signature's smallest document is the first one of its set, so leaving out the others tears no family apart.
+    edges = edges.groupBy("key").applyInArrow(meet, "a long, b long").join(firsts, F.col("a") == F.col("first"), "left_semi")
+    families = connected_components(edges)
 
     # A large family is cut into chunks, and each pair of chunks meets in a task.
     chunks = families.groupBy("component").agg(F.ceil(F.count("*") / (TILE // 2)).alias("chunks"))
@@ -183,27 +258,18 @@ def near_duplicates(docs: DataFrame, words: int, percent: int) -> DataFrame:
     def link(table: pa.Table) -> pa.Table:
         table = table.sort_by("doc_id")
         ids = np.array(table.column("doc_id").to_pylist(), np.int64)
-        items = table.column("items").to_pylist()
-        distinct = {s: i for i, s in reversed(list(enumerate(items)))}  # copies stand for one set
-        firsts = np.array(sorted(distinct.values()))
-        roots = firsts[forest([np.frombuffer(items[i], _U) for i in firsts], similarity)]
-        at = dict(zip(firsts.tolist(), roots.tolist(), strict=True))
-        return pa.table({"a": pa.array(ids, pa.int64()), "b": pa.array(ids[[at[distinct[s]] for s in items]], pa.int64())})
+        roots = forest([np.frombuffer(s, _U) for s in table.column("items").to_pylist()], similarity)
+        return pa.table({"a": pa.array(ids, pa.int64()), "b": pa.array(ids[roots], pa.int64())})
 
     tile_type = "array<struct<component:long,row:long,column:long>>"
-    sets = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(tiles, "doc_id").mapInArrow(
+    # The tiles grow with the documents, so they aren't broadcast at any size.
+    sets = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(tiles.hint("merge"), "doc_id").mapInArrow(
         cut, f"doc_id long, tiles {tile_type}, items binary")
     links = sets.select("doc_id", "items", F.inline("tiles")).groupBy("component", "row", "column").applyInArrow(link, "a long, b long")
     groups = connected_components(links)
 
-    def size(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            sizes = [len(shingles(t, words)) for t in batch.column("text").to_pylist()]
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "n_shingles": pa.array(sizes, pa.int64())})
-
-    sized = docs.select("doc_id", "text").mapInArrow(size, f"doc_id {kind}, n_shingles long")
-    return sized.join(groups, sized["doc_id"] == groups["id"], "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    named = firsts.join(groups, firsts["first"] == groups["id"], "left").select("digest", F.coalesce("component", "first").alias("component"))
+    return sized.join(named, "digest", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

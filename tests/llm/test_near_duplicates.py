@@ -72,6 +72,29 @@ def test_similar_sets_share_a_signature():
                         assert set(signatures.of(items[:size]).tolist()) & set(signatures.of(other).tolist()), (percent, size, lost, extra)
 
 
+def test_similar_sets_share_a_signature_without_their_common_items():
+    rng = np.random.default_rng(4)
+    for percent in (80, 90):
+        signatures = n.Signatures(Fraction(percent, 100))
+        for size in [*range(1, 60, 3), 100, 200, 999]:
+            for share in (0.1, 0.5, 0.8, 0.9, 1):
+                items = rng.integers(0, 2**63, 2 * size).astype(np.uint64)
+                rare = rng.random(2 * size) > share
+                lost = next(k for k in range(size, -1, -1) if 100 * (size - k) >= percent * (size + k))
+                a, b = slice(0, size), slice(lost, size + lost)
+                assert set(signatures.of(items[a], rare[a]).tolist()) & set(signatures.of(items[b], rare[b]).tolist()), (percent, size, share)
+
+
+def test_common_lines_tie_no_documents_together(spark, monkeypatch):
+    """Every text has the same long line; only the copies with one changed word belong together."""
+    monkeypatch.setattr(n, "crowded", lambda counts: counts > 20)
+    line = " ".join(f"licence{i}" for i in range(40))
+    texts = {i: f"{line} " + " ".join(f"d{i // 2}w{j}" for j in range(60)) + f" end{i}" for i in range(60)} | {100: line, 101: line}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in n.near_duplicates(docs, 5, 80).collect()}
+    assert got == expected(texts, 5, 80)
+
+
 def test_sets_without_common_items_share_no_signature():
     rng = np.random.default_rng(2)
     signatures = n.Signatures(Fraction(80, 100))
