@@ -55,6 +55,10 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     assert "session_id" not in scan[0] and "order_category_ids" not in scan[0]
 
 
+def test_all_tasks_meet_counts_by_equal_keys(spark, small_dir):
+    assert "BroadcastNestedLoopJoin" not in plan_of(category_reports.category_top10_all_tasks(spark, small_dir))
+
+
 def test_city_table_is_broadcast(spark, small_dir):
     plan = optimized_of(area_reports.clicks_with_city(spark, small_dir))
     assert "BroadcastHashJoin" in plan
