@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections import deque
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -57,27 +58,31 @@ class WordEncoder:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of ``text`` as unsigned 32-bit numbers, without special tokens."""
-        known, words = self._known, tokenizer_words(text)
-        try:
-            return np.frombuffer(b"".join([known[w] for w in words]), "<u4")
-        except KeyError:
-            pass
-        if len(known) > CACHE_SIZE:
-            known.clear()
+        return next(self.encode_all([text]))
+
+    def encode_all(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """The ids of each text; words that are new to the worker are encoded together."""
+        words = [tokenizer_words(t) for t in texts]
+        if len(self._known) > CACHE_SIZE:
+            self._known.clear()
             self._parts = {"": b""}
+        self._learn(set().union(*words).difference(self._known))
+        known = self._known.__getitem__
+        return (np.frombuffer(b"".join(map(known, w)), "<u4") for w in words)
+
+    def _learn(self, words: set[str]) -> None:
         parts = self._parts
-        new = {w: _stem(w) for w in words if w not in known}
-        unknown = {p for w, stem in new.items() for p in (stem, w[len(stem) :]) if p not in parts}
+        split = [(w, stem, w[len(stem) :]) for w in words for stem in (_stem(w),)]
+        unknown = {p for _, *both in split for p in both}.difference(parts)
         # Normalizing and splitting leave lower-case ASCII letters as they are, so the model can take these at once.
         plain = [p for p in unknown if p.isascii() and p.isalpha() and p.islower()]
         for part in plain:
-            parts[part] = np.array([t.id for t in self._model.tokenize(part)], "<u4").tobytes()
-        unknown = list(unknown.difference(plain))
-        for part, encoding in zip(unknown, self._tokenizer.encode_batch_fast(unknown, add_special_tokens=False), strict=True):
-            parts[part] = np.array(encoding.ids, "<u4").tobytes()
-        for word, stem in new.items():
-            known[word] = parts[stem] + parts[word[len(stem) :]]
-        return np.frombuffer(b"".join([known[w] for w in words]), "<u4")
+            parts[part] = array("I", [t.id for t in self._model.tokenize(part)]).tobytes()
+        others = list(unknown.difference(plain))
+        for part, encoding in zip(others, self._tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
+            parts[part] = array("I", encoding.ids).tobytes()
+        for word, stem, marks in split:
+            self._known[word] = parts[stem] + parts[marks]
 
 
 @lru_cache(1)
@@ -178,8 +183,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = 2048, end_id: in
         types = None
         for batch in text_slices(batches):
             types = [batch.schema.field("doc_id").type] + [pa.int64()] * 6
-            for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                ids = np.append(encoder.encode(text or ""), np.uint32(end_id)).astype("<u4")
+            encoded = encoder.encode_all([t or "" for t in batch.column("text").to_pylist()])
+            for doc, found in zip(batch.column("doc_id").to_pylist(), encoded, strict=True):
+                ids = np.append(found, np.uint32(end_id)).astype("<u4")
                 waiting.append((doc, 0, ids))
                 held += len(ids)
                 if held >= max(SETTLE_TOKENS, 64 * size):
