@@ -48,8 +48,6 @@ REPORTS = {
 def _target(args):
     from shoplens.sinks.jdbc import JdbcTarget
 
-    if not args.jdbc_url:
-        return None
     props = {}
     if args.jdbc_user:
         props["user"] = args.jdbc_user
@@ -61,7 +59,7 @@ def _target(args):
 
 
 def _add_jdbc(p: argparse.ArgumentParser) -> None:
-    p.add_argument("--jdbc-url")
+    p.add_argument("--jdbc-url", required=True)
     p.add_argument("--jdbc-user")
     p.add_argument("--jdbc-password-env", help="name of the environment variable holding the password")
     p.add_argument("--jdbc-driver")

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens import schemas
+from shoplens.__main__ import parser
 from shoplens.functions.remark import remark_from_counts
 from shoplens.operators import ads, categories as cat, cohort as coh, regions
 from shoplens.operators.conditions import parse_conditions
@@ -200,3 +201,10 @@ def test_typed_actions_quarantine(spark):
     assert rows[0]["event_ts"].replace(tzinfo=None) == dt.datetime(2026, 3, 5, 10, 0, 0)
     reasons = sorted(r["reason"] for r in typed.quarantine.collect())
     assert reasons == ["bad action_time", "bad action_time", "bad date", "bad date"]
+
+
+@pytest.mark.parametrize("command", [["offline-report", "--task-id", "t1"], ["area-report"]])
+def test_database_reports_ask_for_a_database(command, capsys):
+    with pytest.raises(SystemExit):
+        parser().parse_args([*command, "--data", "/data"])
+    assert "--jdbc-url" in capsys.readouterr().err
