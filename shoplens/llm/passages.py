@@ -210,6 +210,7 @@ def apply_to_repeats(
     # An odd number of groups, so that ids with a common step don't meet in a few.
     parts = int(1.5 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))) | 1
     width = 2 * windows.size - windows.gram
+    size_kind = "<u1" if width < 256 else "<u4"
     crowd = CROWD
 
     def read(batch: pa.RecordBatch) -> tuple[np.ndarray, list[str], list[np.ndarray], Anchors]:
@@ -257,13 +258,13 @@ def apply_to_repeats(
             laid = every[(first[found.owner[rows]] + found.start[rows])[:, None] + np.arange(width)]
             out.append(bundles((group % _U(parts)).astype(np.int64), {
                 "doc": ids[found.owner[rows]], "start": found.start[rows].astype("<u4"),
-                "size": (found.end - found.start)[rows].astype("<u1"), "crowded": crowded[rows], "codes": laid,
+                "size": (found.end - found.start)[rows].astype(size_kind), "crowded": crowded[rows], "codes": laid,
             }))
         return pa.Table.from_batches(out, out[0].schema) if out else bundles(doc[:0], dict.fromkeys(("doc", "start", "size", "crowded", "codes"), doc[:0])).schema.empty_table()
 
     def match(table: pa.Table) -> pa.Table:
         doc, start = unbundled(table, "doc", "<i8"), unbundled(table, "start", "<u4").astype(np.int64)
-        codes, sizes = unbundled(table, "codes", windows.kind).reshape(-1, width), unbundled(table, "size", "<u1").astype(np.int64)
+        codes, sizes = unbundled(table, "codes", windows.kind).reshape(-1, width), unbundled(table, "size", size_kind).astype(np.int64)
         which, place = matcher(doc, codes, sizes, windows.size)
         crowded = unbundled(table, "crowded", "?")
         rows = np.flatnonzero(crowded)
