@@ -152,6 +152,9 @@ def category_top10_sessions_all_tasks(
     """Per valid task and top category, the ``k`` sessions with most clicks."""
     if top is None:
         top = category_top10_all_tasks(actions, users, tasks)
+    # At most k rows per task. As a written table its size is known, so it is
+    # broadcast and the clicks aren't shuffled by their few categories.
+    top = _stored(top, "top-categories")
     # Only categories on some task's top list can appear in the result; drop
     # the other clicks before they are counted and shuffled.
     wanted = sized_broadcast(top.select(F.col("category_id").alias("_top")).distinct())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import json
+import re
 from collections import Counter
 
 import pytest
@@ -81,6 +82,15 @@ def test_every_task_gets_its_own_top_sessions(tables):
     assert found == expected
 
 
+def test_clicks_are_not_gathered_by_their_few_categories(spark, tables, tmp_path):
+    for n, table in enumerate(tables[2:]):
+        table.write.parquet(f"{tmp_path}/{n}")
+    actions, users, conditions = (spark.read.parquet(f"{tmp_path}/{n}") for n in range(3))
+    report = tasks.category_top10_sessions_all_tasks(actions, users, conditions, 3)
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(click_category_id#\d+L?, ", plan)
+
+
 def test_no_tasks_and_no_actions(tables):
     _, _, actions, users, conditions = tables
     assert tasks.category_top10_all_tasks(actions, users, conditions.limit(0)).count() == 0
