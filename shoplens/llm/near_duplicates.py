@@ -223,27 +223,41 @@ def near_duplicates(docs: DataFrame, words: int, percent: int) -> DataFrame:
         for batch in text_slices(batches):
             sets = [shingles(t, words) for t in batch.column("text").to_pylist()]
             found = [signatures.of(s, ~common[shingle_classes(s)]) for s in sets]
-            doc = np.repeat(np.array(batch.column("doc_id").to_pylist(), np.int64), [len(f) for f in found])
+            sizes = [len(f) for f in found]
+            doc = np.repeat(np.array(batch.column("doc_id").to_pylist(), np.int64), sizes)
             every = np.concatenate(found)
-            yield bundles((every % _U(parts)).astype(np.int64), {"doc": doc, "signature": (every >> _U(16)).astype("<u4"), "more": (every >> _U(48)).astype("<u2")})
+            least = np.repeat(np.array([f.min() if len(f) else 0 for f in found], _U), sizes)
+            yield bundles((every % _U(parts)).astype(np.int64), {
+                "doc": np.where(every == least, doc, 0), "kin": (least >> _U(16)).astype("<i8"),
+                "signature": (every >> _U(16)).astype("<u4"), "more": (every >> _U(48)).astype("<u2")})
 
     def meet(table: pa.Table) -> pa.Table:
-        """An edge from each document to the smallest one with the same signature."""
-        doc = unbundled(table, "doc", "<i8")
+        """Each document with its kin, and an edge from each kin to the smallest one with the same signature."""
+        doc, kin = unbundled(table, "doc", "<i8"), unbundled(table, "kin", "<i8")
         signature = unbundled(table, "more", "<u2").astype(np.int64) << 32 | unbundled(table, "signature", "<u4")
-        order = np.lexsort((doc, signature))
-        d, s = doc[order], signature[order]
+        own = kin == signature
+        order = np.lexsort((kin, signature))
+        k, s = kin[order], signature[order]
         leader = np.maximum.accumulate(np.where(np.concatenate([[True], s[1:] != s[:-1]]), np.arange(len(s)), 0)) if len(s) else order
-        edges = np.unique(np.stack([d, d[leader]], 1)[d != d[leader]], axis=0)
-        return pa.table({"a": pa.array(edges[:, 0], pa.int64()), "b": pa.array(edges[:, 1], pa.int64())})
-
-    edges = docs.select("doc_id", "text").mapInArrow(sign, "key long, doc binary, signature binary, more binary")
-    # A signature's smallest document is the first one of its set, so leaving out the others tears no family apart.
-    edges = edges.groupBy("key").applyInArrow(meet, "a long, b long").join(firsts, F.col("a") == F.col("first"), "left_semi")
-    families = connected_components(edges)
+        edges = np.unique(np.stack([k, k[leader]], 1)[k != k[leader]], axis=0)
+        return pa.table({
+            "doc": pa.concat_arrays([pa.array(doc[own], pa.int64()), pa.nulls(len(edges), pa.int64())]),
+            "a": pa.array(np.concatenate([kin[own], edges[:, 0]]), pa.int64()),
+            "b": pa.concat_arrays([pa.nulls(int(own.sum()), pa.int64()), pa.array(edges[:, 1], pa.int64())])})
+
+    # Documents with the same smallest signature are kin. They are of one family anyway, so only kin are compared with
+    # kin: copies, and most near copies, would otherwise meet again at each signature that they share.
+    signed = docs.select("doc_id", "text").mapInArrow(sign, "key long, doc binary, kin binary, signature binary, more binary")
+    path = new_work_dir(spark, "signature-kin")
+    signed.groupBy("key").applyInArrow(meet, "doc long, a long, b long").write.parquet(path)
+    met = spark.read.parquet(path)
+    joined = connected_components(met.filter("b is not null").select("a", "b")).withColumnRenamed("id", "a")
+    kin = met.filter("b is null").join(firsts, F.col("doc") == F.col("first"), "left_semi").select("doc", "a")
+    families = kin.join(joined, "a", "left").select(F.col("doc").alias("id"), F.coalesce("component", "a").alias("component"))
 
     # A large family is cut into chunks, and each pair of chunks meets in a task.
-    chunks = families.groupBy("component").agg(F.ceil(F.count("*") / (TILE // 2)).alias("chunks"))
+    chunks = families.groupBy("component").agg(F.count("*").alias("n")).filter("n > 1").select(
+        "component", F.ceil(F.col("n") / (TILE // 2)).alias("chunks"))
     placed = families.join(chunks, "component").withColumn("own", F.pmod(F.xxhash64("id"), "chunks"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.col("chunks") - 1, F.lit(0).cast("long"))))
     tiles = placed.withColumn("other", other).select(

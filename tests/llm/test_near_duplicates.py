@@ -95,6 +95,17 @@ def test_common_lines_tie_no_documents_together(spark, monkeypatch):
     assert got == expected(texts, 5, 80)
 
 
+def test_near_copies_do_not_meet_again_at_each_signature(spark, monkeypatch):
+    """Forty made-up texts that differ in their last word share some fifty signatures."""
+    met = []
+    monkeypatch.setattr(n, "connected_components", lambda edges: met.append(edges.count()) or connected_components(edges))
+    texts = {i: " ".join(f"w{j}" for j in range(200)) + f" end{i}" for i in range(40)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in n.near_duplicates(docs, 5, 80).collect()}
+    assert got == dict.fromkeys(texts, 0)
+    assert met[0] < 2 * len(texts)
+
+
 def test_sets_without_common_items_share_no_signature():
     rng = np.random.default_rng(2)
     signatures = n.Signatures(Fraction(80, 100))
