@@ -32,6 +32,8 @@ from shoplens.session import new_work_dir
 LONGEST = 5
 #: Places of a bit map, 4 MB.
 PLACES = 1 << 25
+#: Different phrases that a task holds before it hands on their stripes.
+HELD = 1_000_000
 #: Stripes are split by next word if the prefix begins with a word that is over 1 / COMMON of all words.
 COMMON = 1000
 
@@ -165,15 +167,41 @@ def lists(values: np.ndarray, ends: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(values))
 
 
-def stripes(found: np.ndarray, counts: np.ndarray | None, common: np.ndarray) -> pa.RecordBatch:
-    """The stripes of phrases, one in each row of ``found``, that occur ``counts`` times (None: once)."""
+def added_up(found: np.ndarray, counts: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """Different phrases in order, and their counts, of phrases in rows that occur ``counts`` times (None: once)."""
     order = np.lexsort(found.T[::-1])
     found = found[order]
     new = np.ones(len(found), bool)
     new[1:] = (found[1:] != found[:-1]).any(1)
     entries = np.flatnonzero(new)
     counts = np.diff(np.append(entries, len(found))) if counts is None else np.add.reduceat(counts[order], entries)
-    found = found[entries]
+    return found[entries], counts
+
+
+def combined(groups: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Phrases of several groups of texts added up, as long as no more than about HELD different ones are held."""
+    held, size = [], 0
+    for found in groups:
+        held.append(added_up(found, None))
+        size += len(held[-1][0])
+        if size > HELD:
+            held = [added_up(*map(np.concatenate, zip(*held)))]
+            size = len(held[0][0])
+            # With less than half of the room free, adding up again and again would cost more than it saves.
+            if 2 * size > HELD:
+                yield held.pop()
+                size = 0
+    if held:
+        yield held[0] if len(held) == 1 else added_up(*map(np.concatenate, zip(*held)))
+
+
+def stripes(found: np.ndarray, counts: np.ndarray | None, common: np.ndarray) -> pa.RecordBatch:
+    """The stripes of phrases, one in each row of ``found``, that occur ``counts`` times (None: once)."""
+    return ordered_stripes(*added_up(found, counts), common)
+
+
+def ordered_stripes(found: np.ndarray, counts: np.ndarray, common: np.ndarray) -> pa.RecordBatch:
+    """The stripes of different phrases that are in order."""
     # Parts follow the order of the next words, so that stripes come out in the order that they are sorted in.
     part = np.where(np.isin(found[:, 0], common), (found[:, -1] >> 58) + 32, 0)
     head = np.ones(len(found), bool)
@@ -198,12 +226,16 @@ def count_phrases(
     back. Its size is that of the words that follow the prefix.
     """
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def candidates(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for codes in read(batches):
             good = frequent_phrases(codes, size - 1, bits)
             at = np.flatnonzero(good[:-1] & good[1:])
             if len(at):
-                yield stripes(codes[at[:, None] + np.arange(size)], None, common)
+                yield codes[at[:, None] + np.arange(size)]
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found, counts in combined(candidates(batches)):
+            yield ordered_stripes(found, counts, common)
 
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = pa.RecordBatch.from_pylist([], STRIPE_SCHEMA)

@@ -84,6 +84,17 @@ def test_stripes_gather_what_follows_a_prefix():
     assert p.stripes(found, np.array([4, 1, 2, 3]), np.array([5])).to_pylist()[0]["counts"] == [3, 3]
 
 
+@pytest.mark.parametrize(("held", "most"), [(0, 3), (3, 2), (4, 1), (100, 1)])
+def test_phrases_of_a_task_are_added_up_before_they_leave_it(monkeypatch, held, most):
+    monkeypatch.setattr(p, "HELD", held)
+    groups = [np.array([[5, 7], [3, 9], [5, 7]]), np.array([[5, 7], [3, 2]]), np.array([[3, 9]])]
+    handed_on, total = list(p.combined(iter(groups))), Counter()
+    for found, counts in handed_on:
+        assert found.tolist() == sorted(map(list, set(map(tuple, found.tolist()))))
+        total.update(dict(zip(map(tuple, found.tolist()), counts.tolist())))
+    assert total == {(5, 7): 3, (3, 9): 2, (3, 2): 1} and len(handed_on) == most
+
+
 def test_a_shared_code_of_frequent_words_changes_all_codes(spark, monkeypatch):
     real = p.word_codes
     monkeypatch.setattr(p, "word_codes", lambda words, lang, seed: np.where(real(words, lang, seed) == 0, 0, 1) if seed == 0 else real(words, lang, seed))
