@@ -96,14 +96,14 @@ def test_common_lines_tie_no_documents_together(spark, monkeypatch):
 
 
 def test_near_copies_do_not_meet_again_at_each_signature(spark, monkeypatch):
-    """Forty made-up texts that differ in their last word share some fifty signatures."""
+    """Made-up texts that differ in their last word share some fifty signatures. They are too few for their words to count as common."""
     met = []
-    monkeypatch.setattr(n, "connected_components", lambda edges: met.append(edges.count()) or connected_components(edges))
-    texts = {i: " ".join(f"w{j}" for j in range(200)) + f" end{i}" for i in range(40)}
+    monkeypatch.setattr(n, "connected_components", lambda edges: met.append(edges.select("a").distinct().count()) or connected_components(edges))
+    texts = {i: " ".join(f"w{j}" for j in range(200)) + f" end{i}" for i in range(25)}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     got = {r["doc_id"]: r["component_id"] for r in n.near_duplicates(docs, 5, 80).collect()}
     assert got == dict.fromkeys(texts, 0)
-    assert met[0] < 2 * len(texts)
+    assert met[0] < len(texts) / 2  # most of them count as one where signatures meet
 
 
 def test_sets_without_common_items_share_no_signature():
