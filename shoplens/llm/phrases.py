@@ -34,6 +34,8 @@ LONGEST = 5
 PLACES = 1 << 25
 #: Different phrases that a task holds before it hands on their stripes.
 HELD = 1_000_000
+#: Rows of runs, of some thousand words each, that a task counts: about 130 MB.
+RUNS = 4096
 #: Stripes are split by next word if the prefix begins with a word that is over 1 / COMMON of all words.
 COMMON = 1000
 
@@ -282,7 +284,9 @@ def phrase_counts(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     for size in range(2, LONGEST + 1):
         bits = bit_map(last.select(place([F.get("phrase", F.lit(n)) for n in range(size - 1)]).alias("place")))
         if size == 3:
-            source, read = stored(frequent_runs(docs, seed, bits), "runs"), stored_codes
+            runs, read = stored(frequent_runs(docs, seed, bits), "runs"), stored_codes
+            # Each task makes its own stripe of a prefix, so few large tasks hand on fewer than many small ones.
+            source = runs.coalesce(max(spark.sparkContext.defaultParallelism, runs.count() // RUNS))
         last = stored(count_phrases(source, read, size, bits, common, least), "phrases")
         counts = counts.union(last)
     return words, counts

@@ -95,6 +95,19 @@ def test_phrases_of_a_task_are_added_up_before_they_leave_it(monkeypatch, held,
     assert total == {(5, 7): 3, (3, 9): 2, (3, 2): 1} and len(handed_on) == most
 
 
+def test_runs_are_counted_in_few_tasks(spark, monkeypatch):
+    real, tasks = p.count_phrases, []
+    monkeypatch.setattr(p, "count_phrases", lambda source, *rest: tasks.append(source.rdd.getNumPartitions()) or real(source, *rest))
+    texts = [("a b c a b", "en")] * 40
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        docs = spark.createDataFrame(texts, "text string, lang string").repartition(20)
+        assert {tuple(r) for r in p.collocations(docs, 2).collect()} == plainly(texts, 2)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert tasks == [20, 8, 8, 8]
+
+
 def test_a_shared_code_of_frequent_words_changes_all_codes(spark, monkeypatch):
     real = p.word_codes
     monkeypatch.setattr(p, "word_codes", lambda words, lang, seed: np.where(real(words, lang, seed) == 0, 0, 1) if seed == 0 else real(words, lang, seed))
